@@ -105,7 +105,9 @@ def dashboard_snapshot(docs: DataFrame, n: int = 10000) -> DataFrame:
 
 
 DASHBOARD_SNAPSHOT_SQL = f"""
-SELECT doc_id, season, div, d AS date, hometeam, awayteam,
+SELECT doc_id, season, div,
+       CASE WHEN regexp_full_match(l.date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN CAST(try_strptime(l.date, '%Y-%m-%d') AS DATE) END AS date, hometeam, awayteam,
        coalesce(fthg, 0) AS fthg, coalesce(ftag, 0) AS ftag, ftr, hthg, htag, htr,
        coalesce(hs, 0) AS hs, coalesce("as", 0) AS "as", coalesce(hst, 0) AS hst, coalesce(ast, 0) AS ast,
        coalesce(hf, 0) AS hf, coalesce(af, 0) AS af, coalesce(hc, 0) AS hc, coalesce(ac, 0) AS ac,

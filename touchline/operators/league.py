@@ -76,9 +76,9 @@ SEASON_METRICS_SQL = """
 SELECT season, div, CAST(count(*) AS INTEGER) AS total_matches,
        CAST(sum(fthg + ftag) AS INTEGER) AS total_goals,
        CAST(avg(fthg + ftag) AS FLOAT) AS avg_goals,
-       CAST(count_if(ftr = 'H') AS INTEGER) AS home_wins,
-       CAST(count_if(ftr = 'A') AS INTEGER) AS away_wins,
-       CAST(count_if(ftr = 'D') AS INTEGER) AS draws
+       CAST(count(*) FILTER (WHERE ftr = 'H') AS INTEGER) AS home_wins,
+       CAST(count(*) FILTER (WHERE ftr = 'A') AS INTEGER) AS away_wins,
+       CAST(count(*) FILTER (WHERE ftr = 'D') AS INTEGER) AS draws
 FROM stored_matches GROUP BY season, div
 """
 
@@ -276,7 +276,7 @@ def season_trends(stored: DataFrame) -> DataFrame:
 
 SEASON_TRENDS_SQL = """
 WITH s AS (SELECT season, div, CAST(count(*) AS BIGINT) AS total_matches, avg(fthg + ftag) AS avg_goals,
-                  count_if(ftr = 'H') / count(*) AS home_win_share
+                  count(*) FILTER (WHERE ftr = 'H') / count(*) AS home_win_share
            FROM stored_matches GROUP BY season, div)
 SELECT season, div, total_matches, avg_goals, home_win_share,
        avg_goals - lag(avg_goals) OVER (PARTITION BY div ORDER BY season) AS goals_change,
@@ -300,8 +300,8 @@ def league_performance(stored: DataFrame, grain: str = "month") -> DataFrame:
 
 LEAGUE_PERFORMANCE_SQL = """
 SELECT div, CAST(date_trunc('month', date) AS DATE) AS period, CAST(count(*) AS BIGINT) AS matches,
-       avg(fthg + ftag) AS avg_goals, count_if(ftr = 'H') / count(*) AS home_win_share,
-       count_if(ftr = 'D') / count(*) AS draw_share, count_if(ftr = 'A') / count(*) AS away_win_share
+       avg(fthg + ftag) AS avg_goals, count(*) FILTER (WHERE ftr = 'H') / count(*) AS home_win_share,
+       count(*) FILTER (WHERE ftr = 'D') / count(*) AS draw_share, count(*) FILTER (WHERE ftr = 'A') / count(*) AS away_win_share
 FROM stored_matches GROUP BY 1, 2
 """
 
@@ -317,8 +317,8 @@ def match_results_by_day(stored: DataFrame) -> DataFrame:
 
 
 MATCH_RESULTS_BY_DAY_SQL = """
-SELECT date, CAST(count(*) AS BIGINT) AS matches, CAST(count_if(ftr = 'H') AS BIGINT) AS home_wins,
-       CAST(count_if(ftr = 'D') AS BIGINT) AS draws, CAST(count_if(ftr = 'A') AS BIGINT) AS away_wins
+SELECT date, CAST(count(*) AS BIGINT) AS matches, CAST(count(*) FILTER (WHERE ftr = 'H') AS BIGINT) AS home_wins,
+       CAST(count(*) FILTER (WHERE ftr = 'D') AS BIGINT) AS draws, CAST(count(*) FILTER (WHERE ftr = 'A') AS BIGINT) AS away_wins
 FROM stored_matches GROUP BY date
 """
 
@@ -454,8 +454,8 @@ WITH r AS (SELECT ftr, CAST(psh AS DOUBLE) AS psh, CAST(psd AS DOUBLE) AS psd, C
              AND ftr IN ('H', 'D', 'A')),
 f AS (SELECT ftr, psh, psd, psa,
              CASE WHEN psh <= psd AND psh <= psa THEN 'H' WHEN psd <= psa THEN 'D' ELSE 'A' END AS fav FROM r)
-SELECT fav AS favourite, CAST(count(*) AS BIGINT) AS matches, CAST(count_if(ftr = fav) AS BIGINT) AS hits,
-       count_if(ftr = fav) / count(*) AS hit_rate,
+SELECT fav AS favourite, CAST(count(*) AS BIGINT) AS matches, CAST(count(*) FILTER (WHERE ftr = fav) AS BIGINT) AS hits,
+       count(*) FILTER (WHERE ftr = fav) / count(*) AS hit_rate,
        avg((1.0 / CASE fav WHEN 'H' THEN psh WHEN 'D' THEN psd ELSE psa END) / (1.0 / psh + 1.0 / psd + 1.0 / psa))
          AS mean_implied_prob
 FROM f GROUP BY fav
@@ -488,6 +488,6 @@ o AS (SELECT ftr, 'H' AS outcome, (1.0 / psh) / (1.0 / psh + 1.0 / psd + 1.0 / p
       UNION ALL SELECT ftr, 'D', (1.0 / psd) / (1.0 / psh + 1.0 / psd + 1.0 / psa) FROM r
       UNION ALL SELECT ftr, 'A', (1.0 / psa) / (1.0 / psh + 1.0 / psd + 1.0 / psa) FROM r)
 SELECT outcome, CAST(least(floor(implied * 10), 9) / 10 AS DOUBLE) AS band, CAST(count(*) AS BIGINT) AS matches,
-       avg(implied) AS mean_implied, count_if(ftr = outcome) / count(*) AS observed_rate
+       avg(implied) AS mean_implied, count(*) FILTER (WHERE ftr = outcome) / count(*) AS observed_rate
 FROM o GROUP BY 1, 2
 """
