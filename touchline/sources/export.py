@@ -1,10 +1,11 @@
-"""Distributed export of a table as CSV, JSON or Parquet that reads back unchanged.
+r"""Distributed export of a table as CSV, JSON or Parquet that reads back unchanged.
 
 Each task writes its own files, so the export scales with the cluster.
-The text formats are configured for a lossless round trip: NULL is an
-unquoted empty CSV cell while empty text is a quoted one, white space is
-kept, quotes are doubled, quoted line breaks are allowed, and timestamps
-keep microseconds.
+The text formats are configured for a lossless round trip: in CSV, NULL is
+written as ``\N`` (the Hive and PostgreSQL convention) and empty text as
+``""``, so the two stay distinct; white space is kept, quotes are doubled,
+quoted line breaks are allowed, and timestamps keep microseconds.  (A text
+value that is exactly ``\N`` reads back as NULL.)
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ FORMATS = ("csv", "json", "parquet")
 
 _TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# How a CSV export writes NULL.
+NULL_MARK = "\\N"
+
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "nullValue": "",
+    "nullValue": NULL_MARK,
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
