@@ -7,10 +7,13 @@ code generation and work the same on batch and streaming DataFrames.
 from touchline.functions.dates import coerce_dates, parse_match_date
 from touchline.functions.ids import format_uuid, match_digest, match_id, message_key
 from touchline.functions.numbers import (
+    finite_or_null,
+    int_or_null,
     is_bad_number,
     is_finite,
     lenient_double,
     lenient_int,
+    number_text,
     safe_divide,
 )
 from touchline.functions.results import (
@@ -27,7 +30,9 @@ __all__ = [
     "clean_text",
     "coerce_dates",
     "fold_case",
+    "finite_or_null",
     "format_uuid",
+    "int_or_null",
     "is_bad_number",
     "is_blank",
     "is_finite",
@@ -37,6 +42,7 @@ __all__ = [
     "match_digest",
     "match_id",
     "message_key",
+    "number_text",
     "parse_match_date",
     "result_flag",
     "result_flags",

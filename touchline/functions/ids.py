@@ -42,8 +42,13 @@ def match_digest(season: Column | str, hometeam: Column | str,
 
 def match_id(season: Column | str = "season", hometeam: Column | str = "hometeam",
              awayteam: Column | str = "awayteam", date_text: Column | str = "date") -> Column:
-    """The match id: the match digest written as UUID text."""
-    return format_uuid(match_digest(season, hometeam, awayteam, date_text))
+    """The match id: the match digest written as UUID text.
+
+    An MD5 digest is always 32 lower-case hex digits, so it is grouped
+    directly (the same result as :func:`format_uuid`, with one digest per row).
+    """
+    digest = match_digest(season, hometeam, awayteam, date_text)
+    return F.regexp_replace(digest, _UUID_GROUPS, "$1-$2-$3-$4-$5")
 
 
 def message_key(date_text: Column | str, hometeam: Column | str,

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.functions.text import strip_text
-
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  Words such as "inf" or "nan" and
 # type suffixes such as "1d" are rejected.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The same, with surrounding white space allowed; group 1 is the number.
+_PADDED_NUMBER = r"(?U)^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+
 _INT_MIN = -2147483648.0
 _INT_MAX = 2147483647.0
 
@@ -31,11 +32,33 @@ def is_finite(d: Column) -> Column:
     return ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
 
 
+def number_text(c: Column | str) -> Column:
+    """Text to double with one regular-expression match; NULL unless the text,
+    stripped of white space, is a decimal number.  Huge exponents give
+    infinity, which :func:`finite_or_null` clears."""
+    found = F.regexp_extract(_as_column(c).cast("string"), _PADDED_NUMBER, 1)
+    return F.nullif(found, F.lit("")).try_cast("double")
+
+
+def finite_or_null(d: Column) -> Column:
+    """The double itself when finite, else NULL (NaN and infinities compare
+    false against infinity)."""
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
+
+
+def int_or_null(d: Column) -> Column:
+    """A double truncated toward zero to int; NULL when outside the int range
+    (or NaN or infinite)."""
+    return F.when((d > F.lit(_INT_MIN - 1)) & (d < F.lit(_INT_MAX + 1)), d.cast("int"))
+
+
 def lenient_double(c: Column | str) -> Column:
-    """Text to double; empty, junk or non-finite text gives NULL."""
-    text = strip_text(_as_column(c).cast("string"))
-    d = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-    return F.when(is_finite(d), d)
+    """Text to double; empty, junk or non-finite text gives NULL.
+
+    For many columns at once prefer :func:`number_text` in one projection
+    and :func:`finite_or_null` in the next, so the match runs once per field.
+    """
+    return finite_or_null(number_text(c))
 
 
 def lenient_int(c: Column | str) -> Column:
@@ -44,8 +67,7 @@ def lenient_int(c: Column | str) -> Column:
     ``"1.0"`` gives 1, ``" 2.9 "`` 2 and ``"-2.9"`` -2.  Empty, junk,
     non-finite or out-of-int-range text gives NULL.
     """
-    d = lenient_double(c)
-    return F.when((d > _INT_MIN - 1) & (d < _INT_MAX + 1), d.cast("int"))
+    return int_or_null(number_text(c))
 
 
 def is_bad_number(c: Column | str) -> Column:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from touchline.functions import (
     clean_text,
-    lenient_double,
-    lenient_int,
+    finite_or_null,
+    int_or_null,
     match_id,
     message_key,
+    number_text,
     parse_match_date,
     result_flags,
     total_goals,
@@ -39,6 +40,28 @@ def _field(df: DataFrame, name: str) -> Column:
     return F.lit(None).cast("string")
 
 
+def _number_stage(name: str) -> str:
+    return f"_num_{name.lower()}"
+
+
+def _finish_numbers(stage: DataFrame, lead: list[str], rest: list[str]) -> DataFrame:
+    """Second projection of the two-step number parsing: ``lead`` columns,
+    then the 26 match columns in wire order, counts and odds finished from
+    their ``_num_`` doubles.  Keeping the regular-expression match in its own
+    projection means it runs once per field; Catalyst does not merge two
+    projections when that would repeat a costly expression."""
+    cols = [F.col(f"`{c}`") for c in lead]
+    for name in WIRE_FIELDS:
+        low = name.lower()
+        if name in COUNT_FIELDS:
+            cols.append(int_or_null(F.col(_number_stage(name))).alias(low))
+        elif name in ODDS_FIELDS:
+            cols.append(finite_or_null(F.col(_number_stage(name))).alias(low))
+        else:
+            cols.append(F.col(low))
+    return stage.select(*cols, *[F.col(f"`{c}`") for c in rest])
+
+
 def clean_match_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Text match rows (wire names, all text) to typed rows under lower-case names.
 
@@ -53,12 +76,10 @@ def clean_match_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         src = _field(raw, name)
         if name in TEXT_FIELDS:
             cols.append(clean_text(src).alias(name.lower()))
-        elif name in COUNT_FIELDS:
-            cols.append(lenient_int(src).alias(name.lower()))
         else:
-            cols.append(lenient_double(src).alias(name.lower()))
-    typed = raw.select(*cols)
-    return typed.where((F.col("hometeam") != "") & (F.col("awayteam") != ""))
+            cols.append(number_text(src).alias(_number_stage(name)))
+    stage = raw.select(*cols).where((F.col("hometeam") != "") & (F.col("awayteam") != ""))
+    return _finish_numbers(stage, list(keep), [])
 
 
 def encode_messages(matches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -96,25 +117,22 @@ def parse_values(messages: DataFrame, value: str = "value") -> DataFrame:
             .withColumn("_is_object", F.coalesce(is_json_object(text, F.col("_parsed")), F.lit(False))))
 
 
-def decoded_fields() -> list[Column]:
+def decode_parsed(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """The 26 typed, lower-case match columns from a frame made by :func:`parse_values`.
 
     Fields are matched by exact wire name; unknown keys are ignored.  Counts
     accept ``2`` and ``2.0`` alike; a value that is not a JSON object gives
-    NULL in every field.
+    NULL in every field.  ``keep`` names columns carried in front.
     """
     ok = F.col("_is_object")
-    out = []
+    cols = [F.col(k) for k in keep]
     for name in WIRE_FIELDS:
         raw = F.col("_parsed")[name]
-        if name in COUNT_FIELDS:
-            v = lenient_int(raw)
-        elif name in ODDS_FIELDS:
-            v = lenient_double(raw)
+        if name in TEXT_FIELDS:
+            cols.append(F.when(ok, raw).alias(name.lower()))
         else:
-            v = raw
-        out.append(F.when(ok, v).alias(name.lower()))
-    return out
+            cols.append(F.when(ok, number_text(raw)).alias(_number_stage(name)))
+    return _finish_numbers(parsed.select(*cols), list(keep), [])
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
@@ -124,8 +142,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     One row per message; malformed messages are kept as all-NULL rows.
     ``keep`` names envelope columns carried in front.
     """
-    parsed = parse_values(messages, value)
-    return parsed.select(*[F.col(k) for k in keep], *decoded_fields())
+    return decode_parsed(parse_values(messages, value), keep)
 
 
 def enrich(decoded: DataFrame, clock: Column | None = None,

@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions import is_bad_number, is_blank, parse_match_date, strip_text
+from touchline.functions import (
+    finite_or_null,
+    is_blank,
+    number_text,
+    parse_match_date,
+    strip_text,
+)
 from touchline.operators.matches import parse_values
 from touchline.schema import COUNT_FIELDS, ODDS_FIELDS, WIRE_FIELDS
 
@@ -85,16 +91,19 @@ _TAIL_FIELDS = WIRE_FIELDS[WIRE_FIELDS.index("AwayTeam") + 1:]
 
 def csv_line_checks(raw: DataFrame) -> DataFrame:
     """Raw CSV rows with one boolean column per audit check."""
+    numeric = COUNT_FIELDS + ODDS_FIELDS
+    parsed = raw.select("*", *[number_text(F.col(f"`{n}`")).alias(f"_num_{n}") for n in numeric])
     kept = ~is_blank("HomeTeam") & ~is_blank("AwayTeam")
     bad_date = parse_match_date(strip_text("Date")).isNull()
     bad_number = F.lit(False)
-    for name in COUNT_FIELDS + ODDS_FIELDS:
-        bad_number = bad_number | is_bad_number(F.col(f"`{name}`"))
+    for name in numeric:
+        bad_number = bad_number | (F.col(f"`{name}`").isNotNull()
+                                   & finite_or_null(F.col(f"_num_{name}")).isNull())
     short = F.lit(True)
     for name in _TAIL_FIELDS:
         short = short & F.col(f"`{name}`").isNull()
-    return raw.select(
-        "*",
+    return parsed.select(
+        *raw.columns,
         kept.alias("_kept"),
         (kept & bad_date).alias("_bad_date"),
         (kept & bad_number).alias("_bad_number"),

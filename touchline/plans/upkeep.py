@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions import match_id, parse_match_date
 from touchline.operators import maintenance, quality
 from touchline.operators.matches import decode_messages
+from touchline.session import ensure_parallelism
 from touchline.sources.tables import (
     MATCH_CSV_ROWS,
     MATCH_DOCUMENTS,
@@ -18,6 +19,16 @@ from touchline.sources.tables import (
     read_table,
 )
 
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The match topic table, spread over the cores for JSON decoding."""
+    return ensure_parallelism(read_table(spark, tables_dir, MATCH_MESSAGES))
+
+
+def _csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw CSV rows, spread over the cores for text cleaning."""
+    return ensure_parallelism(read_table(spark, tables_dir, MATCH_CSV_ROWS))
+
+
 
 def dedupe_match_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The document log collapsed to its latest version per match key."""
@@ -42,7 +53,7 @@ def keyed_messages(messages: DataFrame) -> DataFrame:
 
 def score_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches whose full-time score changed between versions on the topic."""
-    return maintenance.score_corrections(keyed_messages(read_table(spark, tables_dir, MATCH_MESSAGES)))
+    return maintenance.score_corrections(keyed_messages(_messages(spark, tables_dir)))
 
 
 def id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,17 +70,17 @@ def expire_keyed_matches(spark: SparkSession, tables_dir: str,
 
 def validate_match_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message with the required-field checks it fails."""
-    return quality.validate_messages(read_table(spark, tables_dir, MATCH_MESSAGES))
+    return quality.validate_messages(_messages(spark, tables_dir))
 
 
 def topic_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, malformed messages, replays and distinct keys per hour of arrival."""
-    return quality.topic_arrival_profile(read_table(spark, tables_dir, MATCH_MESSAGES))
+    return quality.topic_arrival_profile(_messages(spark, tables_dir))
 
 
 def csv_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation report per match CSV file."""
-    return quality.csv_file_audit(read_table(spark, tables_dir, MATCH_CSV_ROWS))
+    return quality.csv_file_audit(_csv_rows(spark, tables_dir))
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:
@@ -79,11 +90,11 @@ def write_quarantine(rejects: DataFrame, path: str) -> None:
 
 def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected CSV lines with their reasons."""
-    return quality.csv_rejects(read_table(spark, tables_dir, MATCH_CSV_ROWS))
+    return quality.csv_rejects(_csv_rows(spark, tables_dir))
 
 
 def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages with their failed checks."""
-    _, rejected = quality.split_valid(read_table(spark, tables_dir, MATCH_MESSAGES))
+    _, rejected = quality.split_valid(_messages(spark, tables_dir))
     return rejected.select("topic", "partition", "offset", "key", "value", "failed",
                            F.current_timestamp().alias("quarantined_at"))

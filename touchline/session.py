@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (partition
 # coalescing and skew-join splitting at run time) and UTC session time.
@@ -63,3 +63,18 @@ def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path for one run of a job, under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the session's parallelism when it arrives
+    in fewer splits; otherwise ``df`` unchanged.
+
+    Used before CPU-heavy row work (JSON decoding, text cleaning).  A large
+    input is already read in many splits and is left alone, so the extra
+    exchange appears only when an input is too small to split (one file, one
+    row group, one topic partition) and the cores would otherwise sit idle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

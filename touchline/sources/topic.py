@@ -84,37 +84,49 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def subscribe(spark: SparkSession, path: str, fmt: str = "parquet",
               max_per_trigger: int | None = None, segment_rows: int = DEFAULT_SEGMENT_ROWS,
+              min_partitions: int | None = None,
               options: Mapping[str, str] | None = None) -> DataFrame:
     """The topic as a streaming DataFrame, from its earliest position.
 
     ``max_per_trigger`` caps the records of one micro-batch: exactly for
     Kafka, and through whole segment files (``max_per_trigger //
-    segment_rows`` of them) for a file-backed topic.  ``path`` may also
-    name a single Parquet file holding the whole topic.
+    segment_rows`` of them) for a file-backed topic.  ``min_partitions``
+    spreads each micro-batch over at least that many tasks (Kafka splits
+    offset ranges; a file-backed topic is redistributed round-robin), for
+    when the topic has fewer partitions than the cluster has cores.
+    ``path`` may also name a single Parquet file holding the whole topic.
     """
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka").option("startingOffsets", "earliest")
                   .option("failOnDataLoss", "false"))
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return reader.options(**(options or {})).load()
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_per_trigger:
         if max_per_trigger < segment_rows:
             raise ValueError("max_per_trigger must be at least the segment size of the log")
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger // segment_rows))
-    if _is_file(spark, path):
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return _spread(_load(spark, reader, path), min_partitions)
 
 
-def subscribe_file(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+def subscribe_file(spark: SparkSession, path: str, schema, max_files: int | None = None,
+                   min_partitions: int | None = None) -> DataFrame:
     """Any Parquet table (a folder, or one file) as a file stream with ``schema``."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return _spread(_load(spark, reader, path), min_partitions)
+
+
+def _load(spark: SparkSession, reader, path: str) -> DataFrame:
     if _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def _spread(stream: DataFrame, min_partitions: int | None) -> DataFrame:
+    return stream.repartition(min_partitions) if min_partitions else stream
