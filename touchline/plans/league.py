@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import browse, league
 from touchline.sources.tables import STORED_MATCHES, read_table
@@ -56,10 +57,19 @@ def league_performance(spark: SparkSession, tables_dir: str, grain: str = "month
     return league.league_performance(_stored(spark, tables_dir), grain)
 
 
-def league_recent_matches(spark: SparkSession, tables_dir: str, div: str = "AAA1",
+def league_recent_matches(spark: SparkSession, tables_dir: str, div: str | None = None,
                           n: int = 100) -> DataFrame:
-    """The newest n matches of one league."""
-    return browse.league_recent_matches(_stored(spark, tables_dir), div, n)
+    """The newest n matches of one league.
+
+    Without ``div``, the league of the newest stored match is used, found by
+    a distributed top-1 over the table.
+    """
+    stored = _stored(spark, tables_dir)
+    if div is None:
+        newest = (stored.select("div").orderBy(F.col("date").desc_nulls_last(),
+                                               F.col("div").asc_nulls_last()).limit(1).first())
+        div = newest["div"] if newest else ""
+    return browse.league_recent_matches(stored, div, n)
 
 
 def match_results_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
