@@ -137,23 +137,19 @@ DEFAULT_AS_OF = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
 ONE_YEAR_SECONDS = 31_536_000
 
 
-def _epoch_micros(ts: dt.datetime) -> int:
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    delta = ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-
-
 def expire_rows(stored: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                 ttl_seconds: int = ONE_YEAR_SECONDS) -> DataFrame:
     """Rows still alive at ``as_of``: written less than ``ttl_seconds`` before it.
 
     The match date plays no part; a row written exactly ``ttl_seconds``
-    before ``as_of`` has expired.  Compared in epoch microseconds, so the
-    session time zone does not matter.
+    before ``as_of`` has expired.  ``as_of`` without a zone is UTC.  The
+    cut-off is a timestamp literal, so the filter is pushed into the scan
+    and row groups written before it are skipped.
     """
-    limit = _epoch_micros(as_of) - ttl_seconds * 1_000_000
-    return stored.where(F.unix_micros("written_at") > F.lit(limit)).select(*STORED_COLUMNS)
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
+    cutoff = as_of - dt.timedelta(seconds=ttl_seconds)
+    return stored.where(F.col("written_at") > F.lit(cutoff)).select(*STORED_COLUMNS)
 
 
 EXPIRE_KEYED_MATCHES_SQL = """

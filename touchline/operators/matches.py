@@ -29,7 +29,6 @@ from touchline.schema import (
     STORED_COLUMNS,
     TEXT_FIELDS,
     WIRE_FIELDS,
-    WIRE_TEXT_SCHEMA,
 )
 
 
@@ -97,24 +96,39 @@ def encode_messages(matches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     )
 
 
-def is_json_object(value_text: Column, parsed: Column) -> Column:
-    """True when the message text parsed as one complete JSON object."""
-    return (
-        parsed.isNotNull()
-        & parsed["_corrupt_record"].isNull()
-        & value_text.rlike(r"(?s)^\s*\{.*\}\s*$")
-    )
+# Text that starts with "{" and ends with "}" (white space aside): the shape
+# of one JSON object with nothing after it.
+OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
+
+
+def is_json_object(value_text: Column) -> Column:
+    """True when the text is exactly one well-formed JSON object."""
+    return (F.json_object_keys(value_text).isNotNull()
+            & F.coalesce(value_text.rlike(OBJECT_TEXT), F.lit(False)))
+
 
+def wire_column(name: str) -> str:
+    """Name of the raw text of wire field ``name`` in :func:`parse_values` output."""
+    return f"_wire_{name}"
 
-def parse_values(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Adds ``_parsed`` (all-text wire struct) and ``_is_object`` to messages."""
+
+def parse_values(messages: DataFrame, value: str = "value", strict: bool = False) -> DataFrame:
+    """Messages with the raw text of the 26 wire fields and ``_is_object``.
+
+    ``json_tuple`` extracts every field in one pass over the value (exact
+    field names; a JSON number keeps its text, so ``2`` and ``2.0`` both
+    survive; malformed or truncated JSON gives NULL everywhere).  Being a
+    generator, it also keeps later filters on decoded fields from being
+    copied below it, so each value is parsed once.  ``_is_object`` marks
+    values shaped as one JSON object; with ``strict`` it also requires the
+    value to parse.
+    """
     text = F.col(value).cast("string")
-    parsed = F.from_json(
-        text, WIRE_TEXT_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
-    return (messages.withColumn("_parsed", parsed)
-            .withColumn("_is_object", F.coalesce(is_json_object(text, F.col("_parsed")), F.lit(False))))
+    shape = F.coalesce(text.rlike(OBJECT_TEXT), F.lit(False))
+    is_object = is_json_object(text) if strict else shape
+    names = [wire_column(f) for f in WIRE_FIELDS]
+    return messages.select("*", is_object.alias("_is_object"),
+                           F.json_tuple(text, *WIRE_FIELDS).alias(*names))
 
 
 def decode_parsed(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
@@ -127,7 +141,7 @@ def decode_parsed(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     ok = F.col("_is_object")
     cols = [F.col(k) for k in keep]
     for name in WIRE_FIELDS:
-        raw = F.col("_parsed")[name]
+        raw = F.col(wire_column(name))
         if name in TEXT_FIELDS:
             cols.append(F.when(ok, raw).alias(name.lower()))
         else:

@@ -16,7 +16,7 @@ from touchline.functions import (
     parse_match_date,
     strip_text,
 )
-from touchline.operators.matches import parse_values
+from touchline.operators.matches import is_json_object, parse_values, wire_column
 from touchline.schema import COUNT_FIELDS, ODDS_FIELDS, WIRE_FIELDS
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -34,9 +34,8 @@ def message_failures(parsed: DataFrame) -> Column:
 
     A message that is not a JSON object fails only ``corrupt``.
     """
-    p = F.col("_parsed")
-    blank_team = is_blank(p["HomeTeam"]) | is_blank(p["AwayTeam"])
-    bad_date = parse_match_date(p["Date"]).isNull()
+    blank_team = is_blank(F.col(wire_column("HomeTeam"))) | is_blank(F.col(wire_column("AwayTeam")))
+    bad_date = parse_match_date(F.col(wire_column("Date"))).isNull()
     checks = F.array_compact(F.array(
         F.when(blank_team, F.lit("blank_team")),
         F.when(bad_date, F.lit("bad_date"))))
@@ -45,15 +44,15 @@ def message_failures(parsed: DataFrame) -> Column:
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Each message's position with the list of checks it fails and a valid flag."""
-    parsed = parse_values(messages)
+    parsed = parse_values(messages, strict=True)
     return (parsed.select("partition", "offset", message_failures(parsed).alias("failed"))
             .withColumn("valid", F.size("failed") == 0))
 
 
 def split_valid(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Messages split into (valid, rejected); rejects carry their failed checks."""
-    parsed = parse_values(messages)
-    tagged = parsed.withColumn("failed", message_failures(parsed)).drop("_parsed", "_is_object")
+    parsed = parse_values(messages, strict=True)
+    tagged = parsed.select(*messages.columns, message_failures(parsed).alias("failed"))
     return (tagged.where(F.size("failed") == 0).drop("failed"),
             tagged.where(F.size("failed") > 0))
 
@@ -68,9 +67,8 @@ def topic_arrival_profile(messages: DataFrame) -> DataFrame:
     occurrences.  Every step is an additive aggregate, so a much-replayed
     key is combined map-side.
     """
-    parsed = parse_values(messages.select("key", "value", "partition", "offset", "timestamp"))
-    rows = parsed.select("key", "partition", "offset", utc_hour("timestamp").alias("hour"),
-                         (~F.col("_is_object")).alias("bad"))
+    rows = messages.select("key", "partition", "offset", utc_hour("timestamp").alias("hour"),
+                           (~is_json_object(F.col("value").cast("string"))).alias("bad"))
     per_hour = rows.groupBy("hour").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if("bad").alias("malformed"),

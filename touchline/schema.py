@@ -57,13 +57,6 @@ def _wire_type(name: str) -> T.DataType:
 # The typed match record under the wire names.
 WIRE_SCHEMA = T.StructType([T.StructField(f, _wire_type(f)) for f in WIRE_FIELDS])
 
-# The same fields, all text: how a message value is first parsed so that
-# "2" and "2.0" both survive and can be coerced leniently afterwards.
-WIRE_TEXT_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in WIRE_FIELDS]
-    + [T.StructField("_corrupt_record", T.StringType())]
-)
-
 # Typed match columns under lower-case names.
 MATCH_SCHEMA = T.StructType(
     [T.StructField(f.lower(), _wire_type(f)) for f in WIRE_FIELDS]
