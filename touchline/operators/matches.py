@@ -159,18 +159,29 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     return decode_parsed(parse_values(messages, value), keep)
 
 
-def enrich(decoded: DataFrame, clock: Column | None = None,
-           zone: str = "Asia/Ho_Chi_Minh") -> DataFrame:
-    """Adds processing time, total goals, result flags and the match id.
+def lowercase_columns(df: DataFrame) -> DataFrame:
+    """Every column renamed to its lower-case name."""
+    return df.withColumnsRenamed({c: c.lower() for c in df.columns if c != c.lower()})
 
-    ``processing_ts`` is the clock (the batch's current time by default)
-    moved to ``zone`` wall time; it is a shifted instant, not a zoned time.
-    """
+
+# Wall-clock zone of the processing time stamped on enriched rows.
+PROCESSING_ZONE = "Asia/Ho_Chi_Minh"
+
+
+def processing_time(clock: Column | None = None, zone: str = PROCESSING_ZONE) -> Column:
+    """The clock (the batch's current time by default) moved to ``zone`` wall
+    time: a shifted instant, not a zoned time."""
     now = F.current_timestamp() if clock is None else clock
+    return F.from_utc_timestamp(now, zone)
+
+
+def enrich(decoded: DataFrame, clock: Column | None = None,
+           zone: str = PROCESSING_ZONE) -> DataFrame:
+    """Adds processing time, total goals, result flags and the match id."""
     flags = result_flags("ftr")
     return decoded.select(
         "*",
-        F.from_utc_timestamp(now, zone).alias("processing_ts"),
+        processing_time(clock, zone).alias("processing_ts"),
         total_goals("fthg", "ftag").alias("totalgoals"),
         flags["homewinflag"].alias("homewinflag"),
         flags["awaywinflag"].alias("awaywinflag"),

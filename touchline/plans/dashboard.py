@@ -91,14 +91,21 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, n: int = 10000, size
 
     The fetch is checkpointed to the session's checkpoint folder, so all
     frames see the same snapshot even while the log keeps growing, and the
-    source is read once.  The frames are returned stacked in long form:
-    ``chart``, ``label`` (the group, as text), ``measure`` and ``value``.
+    source is read once.  ``n=0`` fetches the whole log.  The frames are
+    returned stacked in long form: ``chart``, ``label`` (the group, as
+    text), ``measure`` and ``value``.
     """
     docs = _docs(spark, tables_dir)
     total = docs.agg(F.count(F.lit(1)).alias("total"))
-    fetched = browse.latest_matches(docs, n).checkpoint(eager=True)
-    frame = browse.dashboard_snapshot(fetched.drop("rank"), 0)
-    raw = fetched.drop("rank")
+    if n == 0:
+        raw = docs.checkpoint(eager=True)
+        page_rows = browse.paginate_matches(raw, page * size, size, page)
+    else:
+        fetched = browse.latest_matches(docs, n).checkpoint(eager=True)
+        raw = fetched.drop("rank")
+        page_rows = fetched.where((F.col("rank") > (page - 1) * size)
+                                  & (F.col("rank") <= page * size))
+    frame = browse.dashboard_snapshot(raw, 0)
 
     def long(chart: str, df: DataFrame, label: str | None, measures: list[str]) -> DataFrame:
         lab = F.col(label).cast("string") if label else F.lit(None).cast("string")
@@ -107,9 +114,10 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, n: int = 10000, size
         return stacked.unpivot(["label"], measures, "measure", "value").select(
             F.lit(chart).alias("chart"), "label", "measure", "value")
 
+    fetched_count = raw.agg(F.count(F.lit(1)).alias("fetched"))
     frames = [
-        long("summary", total.crossJoin(fetched.agg(F.count(F.lit(1)).alias("fetched"))),
-             None, ["total", "fetched"]),
+        long("summary", total, None, ["total"]),
+        long("summary", fetched_count, None, ["fetched"]),
         long("result_distribution", dashboard.result_distribution(raw), "result", ["matches"]),
         long("daily_shots", dashboard.daily_shots(frame, True), "date", ["hs", "as", "hst", "ast"]),
         long("average_goals", dashboard.average_goals(frame, True), "type", ["average"]),
@@ -117,8 +125,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, n: int = 10000, size
         long("fouls_by_yellows", dashboard.fouls_by_yellows(frame, True), "hy", ["hf", "af"]),
         long("red_card_totals", dashboard.red_card_totals(frame), "type", ["total_count"]),
         long("daily_odds", dashboard.daily_odds(raw), "date", ["psh", "psd", "psa"]),
-        long("page", fetched.where((F.col("rank") > (page - 1) * size)
-                                   & (F.col("rank") <= page * size)), "doc_id", ["rank"]),
+        long("page", page_rows, "doc_id", ["rank"]),
     ]
     out = frames[0]
     for f in frames[1:]:
