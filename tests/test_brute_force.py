@@ -15,6 +15,7 @@ import pytest
 
 from tests.frames import assert_same_rows, rows_of
 from touchline.plans import ingest as ingest_jobs
+from touchline.plans import league as league_jobs
 from touchline.plans import upkeep as upkeep_jobs
 from touchline.schema import COUNT_FIELDS, ODDS_FIELDS, TEXT_FIELDS, WIRE_FIELDS
 
@@ -193,3 +194,32 @@ def test_csv_file_audit(spark, odd, csv_rows):
         f[6] += r["Season"] is None
     expected = [(k, *v) for k, v in files.items()]
     assert_same_rows(rows_of(upkeep_jobs.csv_file_audit(spark, odd)), expected)
+
+
+@pytest.mark.parametrize("text,start,end,equals", [
+    ("bram UNITED", None, None, None),
+    ("É", dt.date(2015, 1, 1), dt.date(2018, 12, 31), None),
+    ("", dt.date(2020, 8, 8), dt.date(2020, 8, 8), {"ftr": "H"}),
+    ("cald  bram", None, dt.date(2012, 6, 30), {"div": "AAA1"}),
+])
+def test_search_matches(spark, odd, text, start, end, equals):
+    stored = pd.read_parquet(f"{odd}/stored_matches.parquet")
+    tokens = [t.upper().lower() for t in text.split()]
+    expected = []
+    for _, r in stored.iterrows():
+        r = {k: _none(v) for k, v in r.items()}
+        teams = [(r["hometeam"] or "").upper().lower(), (r["awayteam"] or "").upper().lower()]
+        if not all(any(t in team for team in teams) for t in tokens):
+            continue
+        if (start or end) and r["date"] is None:
+            continue
+        if start and r["date"] < start or end and r["date"] > end:
+            continue
+        if equals and any(r[k] != v for k, v in equals.items()):
+            continue
+        expected.append((r["season"], r["div"], r["date"], r["match_id"]))
+    got = league_jobs.search_matches(spark, odd, text, start, end, equals)
+    assert_same_rows(rows_of(got.select("season", "div", "date", "match_id")), expected)
+    if text:
+        swapped = league_jobs.search_matches(spark, odd, text.swapcase(), start, end, equals)
+        assert swapped.count() == len(expected)

@@ -138,20 +138,20 @@ def search_matches(stored: DataFrame, text: str = "", start: Any = None, end: An
     of the home or the away team; an empty text matches every row.  Rows
     with a NULL date fail any date bound.  No relevance score is computed.
     """
-    cond = F.lit(True)
+    rows = stored
     for token in _tokens(text):
         folded = token.upper().lower()
-        cond = cond & (
+        rows = rows.where(
             F.coalesce(F.contains(fold_case("hometeam"), F.lit(folded)), F.lit(False))
-            | F.coalesce(F.contains(fold_case("awayteam"), F.lit(folded)), F.lit(False))
-        )
+            | F.coalesce(F.contains(fold_case("awayteam"), F.lit(folded)), F.lit(False)))
+    # Plain comparisons, so they reach the Parquet scan; NULL fails them.
     if start is not None:
-        cond = cond & (F.col("date") >= F.lit(start).cast("date"))
+        rows = rows.where(F.col("date") >= F.lit(start).cast("date"))
     if end is not None:
-        cond = cond & (F.col("date") <= F.lit(end).cast("date"))
+        rows = rows.where(F.col("date") <= F.lit(end).cast("date"))
     for column, value in (equals or {}).items():
-        cond = cond & (F.col(f"`{column}`") == F.lit(value))
-    return stored.where(F.coalesce(cond, F.lit(False))).select(*STORED_COLUMNS)
+        rows = rows.where(F.col(f"`{column}`") == F.lit(value))
+    return rows.select(*STORED_COLUMNS)
 
 
 def _tokens(text: str | None) -> Sequence[str]:
