@@ -19,7 +19,7 @@ JOBS = {
         "dimension_totals", "league_standings", "season_trends", "league_performance",
         "league_recent_matches", "match_results_by_day", "home_team_avg_goals", "top_teams",
         "team_comparison", "shot_accuracy", "foul_ratio", "odds_vs_results", "odds_calibration",
-        "search_matches"]},
+        "search_matches", "head_to_head", "team_form"]},
     **{n: getattr(shop, n) for n in [
         "metrics_by_region", "metrics_by_device", "product_metrics", "user_activity",
         "recent_events"]},

@@ -491,3 +491,78 @@ SELECT outcome, CAST(least(floor(implied * 10), 9) / 10 AS DOUBLE) AS band, CAST
        avg(implied) AS mean_implied, count(*) FILTER (WHERE ftr = outcome) / count(*) AS observed_rate
 FROM o GROUP BY 1, 2
 """
+
+
+def head_to_head(stored: DataFrame) -> DataFrame:
+    """Per unordered pair of teams (``team_a`` sorts first): matches, wins of each
+    side, draws and goals scored by each (NULL goals as 0).
+
+    One aggregate keyed by the pair; every match counts once, so nothing is
+    paired up inside a group.
+    """
+    h, a = F.col("hometeam"), F.col("awayteam")
+    a_is_home = h <= a
+    rows = stored.where(h.isNotNull() & a.isNotNull()).select(
+        F.least(h, a).alias("team_a"), F.greatest(h, a).alias("team_b"),
+        F.when(a_is_home, F.col("ftr") == "H").otherwise(F.col("ftr") == "A").alias("a_won"),
+        F.when(a_is_home, F.col("ftr") == "A").otherwise(F.col("ftr") == "H").alias("b_won"),
+        (F.col("ftr") == "D").alias("drawn"),
+        F.when(a_is_home, _z("fthg")).otherwise(_z("ftag")).alias("a_goals"),
+        F.when(a_is_home, _z("ftag")).otherwise(_z("fthg")).alias("b_goals"))
+    return (rows.groupBy("team_a", "team_b")
+            .agg(F.count(F.lit(1)).alias("matches"),
+                 F.count_if("a_won").alias("team_a_wins"),
+                 F.count_if("b_won").alias("team_b_wins"),
+                 F.count_if("drawn").alias("draws"),
+                 F.sum("a_goals").cast("bigint").alias("team_a_goals"),
+                 F.sum("b_goals").cast("bigint").alias("team_b_goals")))
+
+
+HEAD_TO_HEAD_SQL = """
+WITH r AS (
+  SELECT least(hometeam, awayteam) AS team_a, greatest(hometeam, awayteam) AS team_b,
+         hometeam <= awayteam AS a_home, ftr, coalesce(fthg, 0) AS hg, coalesce(ftag, 0) AS ag
+  FROM stored_matches WHERE hometeam IS NOT NULL AND awayteam IS NOT NULL)
+SELECT team_a, team_b, CAST(count(*) AS BIGINT) AS matches,
+       CAST(count(*) FILTER (WHERE (a_home AND ftr = 'H') OR (NOT a_home AND ftr = 'A')) AS BIGINT) AS team_a_wins,
+       CAST(count(*) FILTER (WHERE (a_home AND ftr = 'A') OR (NOT a_home AND ftr = 'H')) AS BIGINT) AS team_b_wins,
+       CAST(count(*) FILTER (WHERE ftr = 'D') AS BIGINT) AS draws,
+       CAST(sum(CASE WHEN a_home THEN hg ELSE ag END) AS BIGINT) AS team_a_goals,
+       CAST(sum(CASE WHEN a_home THEN ag ELSE hg END) AS BIGINT) AS team_b_goals
+FROM r GROUP BY team_a, team_b
+"""
+
+
+def team_form(stored: DataFrame, last: int = 5) -> DataFrame:
+    """Each team's form after each of its matches: the results of its last
+    ``last`` matches of the season (oldest first, ``W``/``D``/``L``, ``-`` for
+    an unknown result), with their points and goals for and against.
+
+    The frame spans ``last`` rows of one team's season, so the window holds a
+    bounded number of rows whatever the size of the table.
+    """
+    view = team_view(stored)
+    res = (F.when(F.col("win") == 1, F.lit("W")).when(F.col("draw") == 1, F.lit("D"))
+           .when(F.col("loss") == 1, F.lit("L")).otherwise(F.lit("-")))
+    w = (Window.partitionBy("team", "season").orderBy("date", "div", "match_id")
+         .rowsBetween(-(last - 1), Window.currentRow))
+    return view.select(
+        "team", "season", "div", "date", "match_id",
+        F.array_join(F.collect_list(res).over(w), "").alias("form"),
+        F.sum(F.col("win") * 3 + F.col("draw")).over(w).cast("int").alias("points"),
+        F.sum(_z("goals_for")).over(w).cast("int").alias("goals_for"),
+        F.sum(_z("goals_against")).over(w).cast("int").alias("goals_against"))
+
+
+TEAM_FORM_SQL = f"""
+WITH t AS ({TEAM_VIEW_SQL}),
+r AS (SELECT *, CASE WHEN win = 1 THEN 'W' WHEN draw = 1 THEN 'D' WHEN loss = 1 THEN 'L' ELSE '-' END AS res
+      FROM t)
+SELECT team, season, div, date, match_id,
+       array_to_string(list(res) OVER w, '') AS form,
+       CAST(sum(win * 3 + draw) OVER w AS INTEGER) AS points,
+       CAST(sum(coalesce(goals_for, 0)) OVER w AS INTEGER) AS goals_for,
+       CAST(sum(coalesce(goals_against, 0)) OVER w AS INTEGER) AS goals_against
+FROM r
+WINDOW w AS (PARTITION BY team, season ORDER BY date, div, match_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""

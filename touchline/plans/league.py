@@ -125,3 +125,13 @@ def search_matches(spark: SparkSession, tables_dir: str, text: str = "", start:
                    end: Any = None, equals: Mapping[str, Any] | None = None) -> DataFrame:
     """Stored matches by team-name text, date range and exact field filters."""
     return browse.search_matches(_stored(spark, tables_dir), text, start, end, equals)
+
+
+def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record of every pair of teams against each other."""
+    return league.head_to_head(_stored(spark, tables_dir))
+
+
+def team_form(spark: SparkSession, tables_dir: str, last: int = 5) -> DataFrame:
+    """Each team's rolling form over its last matches of the season."""
+    return league.team_form(_stored(spark, tables_dir), last)
