@@ -22,7 +22,7 @@ JOBS = {
         "search_matches", "head_to_head", "team_form"]},
     **{n: getattr(shop, n) for n in [
         "metrics_by_region", "metrics_by_device", "product_metrics", "user_activity",
-        "recent_events"]},
+        "recent_events", "session_funnel"]},
     **{n: getattr(upkeep, n) for n in [
         "dedupe_match_log", "reconcile_sinks", "score_corrections", "id_collisions",
         "expire_keyed_matches", "validate_match_messages", "topic_arrival_profile",
