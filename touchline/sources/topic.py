@@ -4,8 +4,8 @@ With a broker, the topic is Kafka (``fmt="kafka"``; options such as
 ``kafka.bootstrap.servers`` are passed through).  Without one, the topic is
 a folder of Parquet segment files in the Kafka record layout (``key``,
 ``value``, ``topic``, ``partition``, ``offset``, ``timestamp``,
-``timestampType``), each file holding at most ``segment_rows`` records of
-one partition in offset order.  A file stream over that folder replays the
+``timestampType``), one ``partition=N`` folder per topic partition, each
+file holding at most ``segment_rows`` records in offset order.  A file stream over that folder replays the
 topic from its earliest position, and ``maxFilesPerTrigger`` bounds a
 micro-batch the way ``maxOffsetsPerTrigger`` does for Kafka.
 """
@@ -53,11 +53,17 @@ def to_envelope(messages: DataFrame, topic: str = DEFAULT_TOPIC,
 def write_log(records: DataFrame, path: str, segment_rows: int = DEFAULT_SEGMENT_ROWS,
               mode: str = "append") -> None:
     """Write topic records as segment files of at most ``segment_rows`` records,
-    each from one partition in offset order."""
+    each from one topic partition in offset order.
+
+    Records are range-partitioned by (partition, offset), so the write is
+    spread over all tasks however few partitions the topic has, and each
+    task writes contiguous offset ranges.
+    """
     (records.select(*[f.name for f in ENVELOPE_SCHEMA.fields])
-     .repartition("partition")
+     .repartitionByRange("partition", "offset")
      .sortWithinPartitions("partition", "offset")
-     .write.mode(mode).option("maxRecordsPerFile", segment_rows).parquet(path))
+     .write.mode(mode).partitionBy("partition")
+     .option("maxRecordsPerFile", segment_rows).parquet(path))
 
 
 def publish(messages: DataFrame, path: str | None = None, topic: str = DEFAULT_TOPIC,
