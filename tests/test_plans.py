@@ -7,7 +7,9 @@ import datetime as dt
 
 import pytest
 
+from touchline.operators.maintenance import expire_rows
 from touchline.plans import dashboard, ingest, league, shop, upkeep
+from touchline.sources.tables import read_table
 
 JOBS = {
     **{n: getattr(dashboard, n) for n in [
@@ -58,8 +60,8 @@ def test_reports_read_only_the_columns_they_need(spark, sf0001):
 
 
 def test_filters_reach_the_scan(spark, sf0001):
-    expire = _scan(_plan(upkeep.expire_keyed_matches(spark, sf0001)), "stored_matches")
-    assert "GreaterThan(written_at" in expire
+    kept = expire_rows(read_table(spark, sf0001, "stored_matches"))
+    assert "GreaterThan(written_at" in _scan(_plan(kept), "stored_matches")
     recent = _scan(_plan(league.league_recent_matches(spark, sf0001, div="X")), "stored_matches")
     assert "EqualTo(div,X)" in recent
     search = _scan(_plan(league.search_matches(spark, sf0001, start=dt.date(2019, 1, 1),

@@ -9,26 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import browse, league
-from touchline.sources.tables import STORED_MATCHES, read_table
+from touchline.session import work_dir
+from touchline.sources.tables import STORED_MATCHES, read_table, write_table
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, STORED_MATCHES)
 
 
-def season_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The season summary table."""
-    return league.season_metrics(_stored(spark, tables_dir))
+def season_metrics(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the season summary table (keyed by season and league) and return it."""
+    path = target or work_dir(spark, "season-metrics")
+    return write_table(league.season_metrics(_stored(spark, tables_dir)), path)
 
 
-def odds_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily odds table."""
-    return league.odds_metrics(_stored(spark, tables_dir))
+def odds_metrics(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the daily odds table (keyed by season, league and date, one folder
+    per season) and return it."""
+    path = target or work_dir(spark, "odds-metrics")
+    return write_table(league.odds_metrics(_stored(spark, tables_dir)), path, ("season",))
 
 
-def team_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The team time series of running season totals."""
-    return league.team_metrics(_stored(spark, tables_dir))
+def team_metrics(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the team time series (keyed by team and date, one folder per
+    season) and return it."""
+    path = target or work_dir(spark, "team-metrics")
+    return write_table(league.team_metrics(_stored(spark, tables_dir)), path, ("season",))
 
 
 def team_stats_by_league(spark: SparkSession, tables_dir: str) -> DataFrame:

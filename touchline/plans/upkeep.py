@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from touchline.functions import match_id, parse_match_date
 from touchline.operators import maintenance, quality
 from touchline.operators.matches import decode_messages
-from touchline.session import ensure_parallelism
+from touchline.session import ensure_parallelism, work_dir
 from touchline.sources.tables import (
     MATCH_CSV_ROWS,
     MATCH_DOCUMENTS,
     MATCH_MESSAGES,
     STORED_MATCHES,
     read_table,
+    write_table,
 )
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,14 +64,29 @@ def id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expire_keyed_matches(spark: SparkSession, tables_dir: str,
                          as_of: dt.datetime = maintenance.DEFAULT_AS_OF,
-                         ttl_seconds: int = maintenance.ONE_YEAR_SECONDS) -> DataFrame:
-    """The keyed table after its retention: rows written within ttl of ``as_of``."""
-    return maintenance.expire_rows(read_table(spark, tables_dir, STORED_MATCHES), as_of, ttl_seconds)
-
-
-def validate_match_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each message with the required-field checks it fails."""
-    return quality.validate_messages(_messages(spark, tables_dir))
+                         ttl_seconds: int = maintenance.ONE_YEAR_SECONDS,
+                         target: str | None = None) -> DataFrame:
+    """Apply the keyed table's retention: write the rows written within
+    ``ttl_seconds`` of ``as_of`` as the new table version and return it."""
+    kept = maintenance.expire_rows(read_table(spark, tables_dir, STORED_MATCHES), as_of, ttl_seconds)
+    return write_table(kept, target or work_dir(spark, "retained-matches"))
+
+
+def validate_match_messages(spark: SparkSession, tables_dir: str,
+                            target: str | None = None) -> DataFrame:
+    """Each message with the required-field checks it fails.
+
+    Rejected messages are written with their failed checks to a quarantine
+    table (``<target>/quarantine``) and valid ones passed on to
+    ``<target>/valid``; one decoding pass feeds both.
+    """
+    root = target or work_dir(spark, "validated-messages")
+    messages = _messages(spark, tables_dir)
+    valid, rejected = quality.split_valid(messages)
+    write_quarantine(rejected.withColumn("quarantined_at", F.current_timestamp()),
+                     f"{root}/quarantine")
+    valid.write.mode("overwrite").parquet(f"{root}/valid")
+    return quality.validate_messages(messages)
 
 
 def topic_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,9 +94,12 @@ def topic_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.topic_arrival_profile(_messages(spark, tables_dir))
 
 
-def csv_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validation report per match CSV file."""
-    return quality.csv_file_audit(_csv_rows(spark, tables_dir))
+def csv_file_audit(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Validation report per match CSV file; rejected lines are written with
+    their reasons to the quarantine table at ``quarantine``."""
+    raw = _csv_rows(spark, tables_dir)
+    write_quarantine(quality.csv_rejects(raw), quarantine or work_dir(spark, "csv-quarantine"))
+    return quality.csv_file_audit(raw)
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:

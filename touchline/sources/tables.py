@@ -25,3 +25,15 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` of ``tables_dir`` as a DataFrame."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
+                mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return the table read back
+    with the same schema and column order."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
