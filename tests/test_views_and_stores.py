@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows, rows_of
 from tests.test_brute_force import _date, _decode, _none
+from touchline.operators.maintenance import expire_rows
 from touchline.plans import dashboard, ingest, league, shop
+from touchline.plans.upkeep import compact_keyed_table
 from touchline.schema import SHOP_EVENT_SCHEMA, STORED_COLUMNS
 from touchline.session import work_dir
 from touchline.sources import topic
@@ -145,3 +147,16 @@ def test_csv_rows_reach_the_keyed_table(spark, odd, stored_pd):
                                                            r["date"]])))
     assert_same_rows(rows_of(table.select("season", "div", "date", "match_id")), list(keys))
     assert table.columns == STORED_COLUMNS
+
+
+def test_compaction_keeps_exactly_the_retained_rows(spark, sf0001):
+    run = work_dir(spark, "compact")
+    report = compact_keyed_table(spark, sf0001, target=run)
+    merged = ingest.keyed_match_upsert(spark, sf0001)
+    kept = expire_rows(merged)
+    totals = report.agg(F.sum("rows"), F.sum("expired"), F.sum("replaced")).first()
+    assert totals[0] == kept.count() and totals[0] + totals[1] == merged.count()
+    assert 0 < totals[2] <= totals[0]
+    snapshot = spark.read.parquet(f"{run}/snapshot").select(*STORED_COLUMNS)
+    cols = [c for c in STORED_COLUMNS if c != "written_at"]
+    assert_same_rows(rows_of(snapshot.select(*cols)), rows_of(kept.select(*cols)))

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from touchline.functions import match_id, parse_match_date
 from touchline.operators import maintenance, quality
 from touchline.operators.matches import decode_messages
+from touchline.plans.ingest import upsert_messages
+from touchline.schema import MATCH_KEY, STORED_COLUMNS
 from touchline.session import ensure_parallelism, work_dir
+from touchline.sources import keyed
 from touchline.sources.tables import (
     MATCH_CSV_ROWS,
     MATCH_DOCUMENTS,
@@ -117,3 +120,34 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, rejected = quality.split_valid(_messages(spark, tables_dir))
     return rejected.select("topic", "partition", "offset", "key", "value", "failed",
                            F.current_timestamp().alias("quarantined_at"))
+
+
+def compact_keyed_table(spark: SparkSession, tables_dir: str,
+                        as_of: dt.datetime = maintenance.DEFAULT_AS_OF,
+                        ttl_seconds: int = maintenance.ONE_YEAR_SECONDS,
+                        target: str | None = None) -> DataFrame:
+    """Merge the topic into the keyed table, then fold the write batches into
+    a new base snapshot with the retention applied; report per league season.
+
+    The snapshot is written one folder per season and clustered by league
+    and date inside it, so later reads of a season or a date range skip the
+    rest.  The report holds, per (season, div): ``rows`` kept in the
+    snapshot, ``replaced`` (rows the topic wrote, kept) and ``expired``
+    (rows the retention removed).
+    """
+    root = target or work_dir(spark, "compacted-matches")
+    table = upsert_messages(spark, _messages(spark, tables_dir),
+                            read_table(spark, tables_dir, STORED_MATCHES), f"{root}/batches")
+    touched = keyed.changed_rows(spark, f"{root}/batches", MATCH_KEY, STORED_COLUMNS).select(
+        *MATCH_KEY, F.lit(True).alias("_touched"))
+    kept = maintenance.expire_rows(table, as_of, ttl_seconds)
+    (kept.repartition("season").sortWithinPartitions("season", "div", "date")
+     .write.mode("overwrite").partitionBy("season").parquet(f"{root}/snapshot"))
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
+    alive = F.col("written_at") > F.lit(as_of - dt.timedelta(seconds=ttl_seconds))
+    marked = table.join(touched, MATCH_KEY, "left")
+    return (marked.groupBy("season", "div")
+            .agg(F.count_if(alive).alias("rows"),
+                 F.count_if(alive & F.col("_touched").isNotNull()).alias("replaced"),
+                 F.count_if(~alive).alias("expired")))
