@@ -538,10 +538,12 @@ def team_form(stored: DataFrame, last: int = 5) -> DataFrame:
     ``last`` matches of the season (oldest first, ``W``/``D``/``L``, ``-`` for
     an unknown result), with their points and goals for and against.
 
-    The frame spans ``last`` rows of one team's season, so the window holds a
-    bounded number of rows whatever the size of the table.
+    The frame spans ``last`` rows of one team's season, and a team plays at
+    most once a day, so each window partition is bounded by the calendar.
+    Rows without a team name (which could be arbitrarily many) have no form
+    and are left out.
     """
-    view = team_view(stored)
+    view = team_view(stored).where(F.col("team").isNotNull())
     res = (F.when(F.col("win") == 1, F.lit("W")).when(F.col("draw") == 1, F.lit("D"))
            .when(F.col("loss") == 1, F.lit("L")).otherwise(F.lit("-")))
     w = (Window.partitionBy("team", "season").orderBy("date", "div", "match_id")
@@ -557,7 +559,7 @@ def team_form(stored: DataFrame, last: int = 5) -> DataFrame:
 TEAM_FORM_SQL = f"""
 WITH t AS ({TEAM_VIEW_SQL}),
 r AS (SELECT *, CASE WHEN win = 1 THEN 'W' WHEN draw = 1 THEN 'D' WHEN loss = 1 THEN 'L' ELSE '-' END AS res
-      FROM t)
+      FROM t WHERE team IS NOT NULL)
 SELECT team, season, div, date, match_id,
        array_to_string(list(res) OVER w, '') AS form,
        CAST(sum(win * 3 + draw) OVER w AS INTEGER) AS points,
