@@ -79,19 +79,22 @@ def publish(messages: DataFrame, path: str | None = None, topic: str = DEFAULT_T
     write_log(to_envelope(messages, topic, partitions), path, segment_rows)
 
 
-def read_topic(spark: SparkSession, path: str, fmt: str = "parquet",
-               options: Mapping[str, str] | None = None) -> DataFrame:
+def read_topic(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
+               options: Mapping[str, str] | None = None, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The whole topic as a batch DataFrame in the record layout."""
     if fmt == "kafka":
-        return (spark.read.format("kafka").option("startingOffsets", "earliest")
+        return (spark.read.format("kafka").option("subscribe", topic)
+                .option("startingOffsets", "earliest").option("endingOffsets", "latest")
                 .options(**(options or {})).load())
+    if path is None:
+        raise ValueError("a file-backed topic needs a path")
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
-def subscribe(spark: SparkSession, path: str, fmt: str = "parquet",
+def subscribe(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
               max_per_trigger: int | None = None, segment_rows: int = DEFAULT_SEGMENT_ROWS,
               min_partitions: int | None = None,
-              options: Mapping[str, str] | None = None) -> DataFrame:
+              options: Mapping[str, str] | None = None, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The topic as a streaming DataFrame, from its earliest position.
 
     ``max_per_trigger`` caps the records of one micro-batch: exactly for
@@ -103,13 +106,15 @@ def subscribe(spark: SparkSession, path: str, fmt: str = "parquet",
     ``path`` may also name a single Parquet file holding the whole topic.
     """
     if fmt == "kafka":
-        reader = (spark.readStream.format("kafka").option("startingOffsets", "earliest")
-                  .option("failOnDataLoss", "false"))
+        reader = (spark.readStream.format("kafka").option("subscribe", topic)
+                  .option("startingOffsets", "earliest").option("failOnDataLoss", "false"))
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         if min_partitions:
             reader = reader.option("minPartitions", str(min_partitions))
         return reader.options(**(options or {})).load()
+    if path is None:
+        raise ValueError("a file-backed topic needs a path")
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_per_trigger:
         if max_per_trigger < segment_rows:
