@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import re
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from touchline.functions import (
@@ -107,3 +111,32 @@ def test_label_codes(spark):
     assert got == ["Home Win", "Away Win", "Draw", None, None, None]
     passing = _one(spark, ["H", "hf"], lambda c: label_codes(c, {"H": "Home"}, pass_through=True))
     assert passing == ["Home", "hf"]
+
+
+_NUMBER_TEXT = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+
+def _python_int(text):
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\x0b\x0c")
+    if not _NUMBER_TEXT.match(t):
+        return None
+    v = float(t)
+    if not math.isfinite(v) or not -2147483649 < v < 2147483648:
+        return None
+    return int(v)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(
+    st.none(),
+    st.text(alphabet=" \t+-.e0123456789", max_size=8),
+    st.from_regex(r"[ \t\n]?[+-]?[0-9]{1,12}(\.[0-9]{0,3})?([eE][+-]?[0-9]{1,3})?[ \t]?",
+                  fullmatch=True),
+    st.sampled_from(["inf", "nan", "1d", "n/a", "", "2147483647.9", "-2147483648.5"]),
+), min_size=1, max_size=40))
+def test_lenient_int_matches_python(spark, texts):
+    """Property: Spark's lenient int equals the same rule written in Python."""
+    got = _one(spark, texts, lenient_int)
+    assert got == [_python_int(t) for t in texts]

@@ -74,7 +74,12 @@ def ensure_parallelism(df: DataFrame) -> DataFrame:
     exchange appears only when an input is too small to split (one file, one
     row group, one topic partition) and the cores would otherwise sit idle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+    if df.isStreaming:
         return df
-    return df.repartition(target)
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the input as it is.
+        return df
+    return df if splits >= target else df.repartition(target)
