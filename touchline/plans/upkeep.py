@@ -88,7 +88,7 @@ def validate_match_messages(spark: SparkSession, tables_dir: str,
     valid, rejected = quality.split_valid(messages)
     write_quarantine(rejected.withColumn("quarantined_at", F.current_timestamp()),
                      f"{root}/quarantine")
-    valid.write.mode("overwrite").parquet(f"{root}/valid")
+    valid.write.parquet(f"{root}/valid")
     return quality.validate_messages(messages)
 
 
@@ -105,9 +105,10 @@ def csv_file_audit(spark: SparkSession, tables_dir: str, quarantine: str | None
     return quality.csv_file_audit(raw)
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Write rejected rows with their reasons to a quarantine table (replacing it)."""
-    rejects.write.mode("overwrite").parquet(path)
+def write_quarantine(rejects: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write rejected rows with their reasons to a quarantine table; an existing
+    table at ``path`` is an error unless ``mode`` says to append."""
+    rejects.write.mode(mode).parquet(path)
 
 
 def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +143,7 @@ def compact_keyed_table(spark: SparkSession, tables_dir: str,
         *MATCH_KEY, F.lit(True).alias("_touched"))
     kept = maintenance.expire_rows(table, as_of, ttl_seconds)
     (kept.repartition("season").sortWithinPartitions("season", "div", "date")
-     .write.mode("overwrite").partitionBy("season").parquet(f"{root}/snapshot"))
+     .write.partitionBy("season").parquet(f"{root}/snapshot"))
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
     alive = F.col("written_at") > F.lit(as_of - dt.timedelta(seconds=ttl_seconds))

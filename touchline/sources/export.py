@@ -39,8 +39,10 @@ _JSON_OPTIONS = {"timestampFormat": _TS, "dateFormat": "yyyy-MM-dd", "encoding":
                  "ignoreNullFields": "true"}
 
 
-def export_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Write ``df`` to ``path`` in ``fmt`` (csv, json or parquet)."""
+def export_table(df: DataFrame, path: str, fmt: str = "parquet",
+                 mode: str = "errorifexists") -> None:
+    """Write ``df`` to ``path`` in ``fmt`` (csv, json or parquet); an existing
+    folder is an error unless ``mode`` says otherwise."""
     if fmt not in FORMATS:
         raise ValueError(f"fmt must be one of {FORMATS}")
     writer = df.write.mode(mode).format(fmt)

@@ -28,9 +28,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
-                mode: str = "overwrite") -> DataFrame:
+                mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` and return the table read back
-    with the same schema and column order."""
+    with the same schema and column order.  An existing table at ``path`` is
+    an error unless ``mode`` says otherwise."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
