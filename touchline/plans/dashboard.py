@@ -89,16 +89,17 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, n: int = 10000, size
     """One dashboard refresh: fetch the newest ``n`` documents once, then compute
     every chart frame and the page view from that one fetch.
 
-    The fetch is checkpointed to the session's checkpoint folder, so all
-    frames see the same snapshot even while the log keeps growing, and the
-    source is read once.  ``n=0`` fetches the whole log.  The frames are
-    returned stacked in long form: ``chart``, ``label`` (the group, as
-    text), ``measure`` and ``value``.
+    The newest-``n`` fetch is checkpointed to the session's checkpoint
+    folder, so the source is read once and all frames see the same rows.
+    ``n=0`` takes the whole log without copying it: the log's file listing
+    is fixed when it is read, so every frame still sees one snapshot.  The
+    frames are returned stacked in long form: ``chart``, ``label`` (the
+    group, as text), ``measure`` and ``value``.
     """
     docs = _docs(spark, tables_dir)
     total = docs.agg(F.count(F.lit(1)).alias("total"))
     if n == 0:
-        raw = docs.checkpoint(eager=True)
+        raw = docs
         page_rows = browse.paginate_matches(raw, page * size, size, page)
     else:
         fetched = browse.latest_matches(docs, n).checkpoint(eager=True)
