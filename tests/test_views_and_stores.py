@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows, rows_of
 from tests.test_brute_force import _date, _decode, _none
+from touchline.operators import browse
+from touchline.operators import dashboard as reports
 from touchline.operators.maintenance import expire_rows
-from touchline.plans import dashboard, ingest, league, shop
+from touchline.plans import dashboard, ingest, league, shop, streams
 from touchline.plans.upkeep import compact_keyed_table
 from touchline.schema import SHOP_EVENT_SCHEMA, STORED_COLUMNS
 from touchline.session import work_dir
@@ -160,3 +162,29 @@ def test_compaction_keeps_exactly_the_retained_rows(spark, sf0001):
     snapshot = spark.read.parquet(f"{run}/snapshot").select(*STORED_COLUMNS)
     cols = [c for c in STORED_COLUMNS if c != "written_at"]
     assert_same_rows(rows_of(snapshot.select(*cols)), rows_of(kept.select(*cols)))
+
+
+def test_dashboard_refresh_frames_match_the_reports(spark, odd):
+    frames = dashboard.dashboard_refresh(spark, odd, n=500)
+    docs = spark.read.parquet(f"{odd}/match_documents.parquet")
+    fetched = browse.latest_matches(docs, 500).drop("rank")
+
+    def chart(name):
+        return rows_of(frames.where(F.col("chart") == name).select("label", "measure", "value"))
+
+    want = [(r["result"], "matches", float(r["matches"]))
+            for r in reports.result_distribution(fetched).collect()]
+    assert_same_rows(chart("result_distribution"), want)
+    snapshot = browse.dashboard_snapshot(fetched, 0)
+    want = [(r["type"], "average", r["average"]) for r in reports.average_goals(snapshot).collect()]
+    assert_same_rows(chart("average_goals"), want)
+    assert len(chart("page")) == 100
+
+
+def test_refreshed_metric_tables_equal_the_jobs(spark, sf0001):
+    report = {r["table"]: r for r in streams.refresh_metric_tables(spark, sf0001).collect()}
+    for name in ("season_metrics", "odds_metrics", "team_metrics"):
+        written = spark.read.parquet(report[name]["path"])
+        expected = getattr(league, name)(spark, sf0001)
+        assert_same_rows(rows_of(written.select(*expected.columns)), rows_of(expected), rel=1e-6)
+        assert report[name]["rows"] == expected.count()
