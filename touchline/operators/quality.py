@@ -49,6 +49,13 @@ def validate_messages(messages: DataFrame) -> DataFrame:
             .withColumn("valid", F.size("failed") == 0))
 
 
+def tag_messages(messages: DataFrame) -> DataFrame:
+    """Messages with their failed checks (``failed``) and ``valid`` flag."""
+    parsed = parse_values(messages, strict=True)
+    tagged = parsed.select(*messages.columns, message_failures(parsed).alias("failed"))
+    return tagged.withColumn("valid", F.size("failed") == 0)
+
+
 def split_valid(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Messages split into (valid, rejected); rejects carry their failed checks."""
     parsed = parse_values(messages, strict=True)

@@ -79,17 +79,18 @@ def validate_match_messages(spark: SparkSession, tables_dir: str,
                             target: str | None = None) -> DataFrame:
     """Each message with the required-field checks it fails.
 
-    Rejected messages are written with their failed checks to a quarantine
-    table (``<target>/quarantine``) and valid ones passed on to
-    ``<target>/valid``; one decoding pass feeds both.
+    Every message is parsed and tagged once and written to one table
+    partitioned by ``valid``: ``<target>/checked/valid=false`` is the
+    quarantine of rejected messages with their failed checks, and
+    ``valid=true`` holds the messages passed on.  The tags are read back
+    from that table.
     """
     root = target or work_dir(spark, "validated-messages")
     messages = _messages(spark, tables_dir)
-    valid, rejected = quality.split_valid(messages)
-    write_quarantine(rejected.withColumn("quarantined_at", F.current_timestamp()),
-                     f"{root}/quarantine")
-    valid.write.parquet(f"{root}/valid")
-    return quality.validate_messages(messages)
+    tagged = quality.tag_messages(messages).withColumn("checked_at", F.current_timestamp())
+    tagged.write.partitionBy("valid").parquet(f"{root}/checked")
+    back = spark.read.schema(tagged.schema).parquet(f"{root}/checked")
+    return back.select("partition", "offset", "failed", "valid")
 
 
 def topic_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
