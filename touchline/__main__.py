@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m touchline JOB TABLES_DIR [--master local[*]] [--show 20]
+                                       [--param NAME=VALUE ...]
                                        [--out PATH --format parquet|csv|json]
     python -m touchline --list
 
@@ -34,6 +35,19 @@ def jobs() -> dict:
     return found
 
 
+def _param(text: str) -> tuple[str, object]:
+    """``NAME=VALUE`` with VALUE read as an int, a float, a boolean or text."""
+    name, _, value = text.partition("=")
+    for convert in (int, float):
+        try:
+            return name, convert(value)
+        except ValueError:
+            pass
+    if value.lower() in ("true", "false"):
+        return name, value.lower() == "true"
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="touchline", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?")
@@ -43,6 +57,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", default=None, help="write the result here instead")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="a job parameter, e.g. n=100 or zero_fill=false")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -53,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing TABLES_DIR (see --list)")
     spark = build_session(args.master)
-    result = available[args.job](spark, args.tables_dir)
+    result = available[args.job](spark, args.tables_dir, **dict(map(_param, args.param)))
     if args.out:
         export_table(result, args.out, args.format)
     else:
