@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows
 from touchline.operators.maintenance import expire_rows
 from touchline.plans.ingest import upsert_messages
 from touchline.schema import STORED_COLUMNS, STORED_SCHEMA
+from touchline.session import work_dir
 from touchline.sources import keyed
 
 _MSG = '{{"Season": "2019/2020", "Div": "{div}", "Date": "2019-08-10", "HomeTeam": "Alpha", ' \
@@ -101,3 +104,25 @@ def test_expiry_counts_from_write_time(spark):
     kept = expire_rows(spark.createDataFrame(rows, STORED_SCHEMA), as_of).collect()
     # 2024-02-02 00:00:00 is exactly 365 days before 2025-02-01: expired.
     assert sorted(r["match_id"] for r in kept) == ["m0", "m2"]
+
+
+_PLAYS = st.lists(st.tuples(st.sampled_from(["X", "Y"]), st.integers(0, 5), st.integers(0, 1)),
+                  min_size=1, max_size=12)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(_PLAYS, st.randoms(use_true_random=False))
+def test_any_split_into_batches_gives_the_same_table(spark, plays, rnd):
+    """Property: however messages are split into batches, and in whatever order
+    the batches are written, the keyed table is the same."""
+    rows = [(p, o, _MSG.format(div=d, h=h, r="H")) for o, (d, h, p) in enumerate(plays)]
+    cols = [c for c in STORED_COLUMNS if c != "written_at"]
+    whole = upsert_messages(spark, _messages(spark, rows), None, work_dir(spark, "whole"))
+    shuffled = rows[:]
+    rnd.shuffle(shuffled)
+    cut = rnd.randint(0, len(shuffled))
+    path = work_dir(spark, "split")
+    parts = [part for part in (shuffled[:cut], shuffled[cut:]) if part]
+    for i, part in enumerate(parts):
+        split = upsert_messages(spark, _messages(spark, part), None, path, batch_id=i)
+    assert_same_rows(split.select(*cols).collect(), whole.select(*cols).collect())
