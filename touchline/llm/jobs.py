@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import quality_classifier, quality_rules, simhash
+from touchline.llm import mixing, quality_classifier, quality_rules, simhash
 from touchline.llm.texts import fold_of
 from touchline.sources.tables import read_table
 
@@ -35,3 +35,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, tables_dir, DOCUMENTS))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources, weighed 5, 2, 1 in turn, takes of each document."""
+    taken = mixing.mix_documents(read_table(spark, tables_dir, DOCUMENTS))
+    return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
