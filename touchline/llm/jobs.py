@@ -5,11 +5,12 @@ Every job has the signature ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import mixing, quality_classifier, quality_rules, simhash
+from touchline.llm import mixing, packing, quality_classifier, quality_rules, secret_scan, simhash
 from touchline.llm.texts import fold_of
+from touchline.llm.tokens import tokenizer_path
 from touchline.sources.tables import read_table
 
 DOCUMENTS = "documents"
@@ -41,3 +42,23 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all sources, weighed 5, 2, 1 in turn, takes of each document."""
     taken = mixing.mix_documents(read_table(spark, tables_dir, DOCUMENTS))
     return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 4096 tokens."""
+    return packing.packed_documents(read_table(spark, tables_dir, DOCUMENTS), tokenizer_path())
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The credentials in every document: counts by pattern, and the places of all that were found."""
+    docs = read_table(spark, tables_dir, DOCUMENTS)
+    found = secret_scan.scan(docs, secret_scan.fit_tagger(docs))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *map(count, secret_scan.KINDS[:3]),
+                        F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))

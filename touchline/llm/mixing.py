@@ -115,3 +115,16 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: f
     sized = stored(sizes(docs, symbol_weight(col(text)), key, source, text), "document-sizes")
     totals = sized.groupBy("source").agg(F.count(F.lit(1)).alias("docs"), F.sum("size").alias("words"))
     return mix(sized, stored(targets(repeating_weights(totals, weights), most), "mix-targets"))
+
+
+def mixed_copies(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
+                 weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as its words are taken,
+    rounded to whole documents, so that no text is cut.  Rows that share a key
+    count as one document."""
+    taken = mix_documents(docs, weights, key=key, source=source, text=text).groupBy("id").agg(
+        F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("__copies"))
+    found = docs.join(taken.where("__copies > 0").withColumnRenamed("id", "__id"),
+                      col(key).eqNullSafe(F.col("__id")))
+    repeated = found.withColumn("__copies", F.explode(F.array_repeat(F.lit(0), F.col("__copies"))))
+    return repeated.select(*map(col, docs.columns))
