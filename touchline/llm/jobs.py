@@ -8,7 +8,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import mixing, packing, quality_classifier, quality_rules, secret_scan, simhash
+from touchline.llm import (
+    language_model,
+    mixing,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    simhash,
+    vector_search,
+)
 from touchline.llm.texts import fold_of
 from touchline.llm.tokens import tokenizer_path
 from touchline.sources.tables import read_table
@@ -62,3 +71,16 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, secret_scan.KINDS[:3]),
                         F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two language-model scores of every document; a fifth of the documents is held out of learning."""
+    held_out = fold_of(F.col("doc_id"), 5) == 1
+    found = language_model.score_texts(read_table(spark, tables_dir, DOCUMENTS), ~held_out, tokenizer_path())
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 nearest embeddings of every fiftieth one."""
+    return vector_search.search(read_table(spark, tables_dir, "embeddings"), F.col("id") % 50 == 0)
