@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import (
+    chat_format,
     language_model,
     mixing,
     packing,
@@ -84,3 +85,8 @@ def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 nearest embeddings of every fiftieth one."""
     return vector_search.search(read_table(spark, tables_dir, "embeddings"), F.col("id") % 50 == 0)
+
+
+def chat_training_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged conversation that is not the beginning of a longer one, in the chat template."""
+    return chat_format.chat_texts(read_table(spark, tables_dir, "conversations"))
