@@ -30,7 +30,7 @@ def words_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def word_counts(docs: DataFrame, text: str = "text", most: int = 300_000) -> DataFrame:
+def word_counts(docs: DataFrame, text: str = "text", most: int = 150_000) -> DataFrame:
     """``word`` and ``n`` over all rows of ``docs``.  Tasks count ahead, up to ``most`` words at a time."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()

@@ -23,6 +23,9 @@ from touchline.sources.tables import write_table
 
 TEXT = "__text"
 
+# Texts that a task turns into Python objects at once.
+SLICE = 500
+
 # Applications whose Python workers already have this library.
 _shipped: set[str] = set()
 
@@ -73,7 +76,7 @@ def map_texts(docs: DataFrame, keep: list[str], fields: str, start: Callable[[],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             values = compute(batch.column(batch.num_columns - 1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 batch.columns[:-1] + [pa.array(v, t) for v, t in zip(values, types, strict=True)],

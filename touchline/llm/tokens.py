@@ -51,7 +51,7 @@ def split(text: str) -> list[str]:
 class CachedTokenizer(dict):
     """Packed ids by part; new parts are encoded on first use, and at most ``most`` are kept."""
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 400_000):
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_file(path), most
         self.tokenize, self.letters = self.tokenizer.model.tokenize, _byte_letters()
