@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import attention
-from touchline.llm.texts import Compute, col, map_batches, map_texts, stored
+from touchline.llm.texts import Compute, col, map_batches, map_texts, sample_stretches, stored
 from touchline.llm.tokens import cached_tokenizer
 
 END = b""  # the end of a text counts as a token; no word is empty
@@ -55,15 +55,12 @@ def fit_attention(docs: DataFrame, tokenizer: str, sample: int = 500, window: in
                   key: str = "doc_id", text: str = "text") -> attention.LanguageModel:
     """The attention model, trained on stretches of up to ``window`` characters of
     ``sample`` documents, chosen by a hash of their ids."""
-    place = F.xxhash64(col(key))
-    start = F.pmod(place, F.greatest(F.length(col(text)) - window, F.lit(1))).cast("int") + 1
-    rows = docs.select(place.alias("place"), col(text).substr(start, F.lit(window)).alias("part")).where(
-        "part IS NOT NULL").orderBy("place", "part").limit(sample).collect()
     encoder = cached_tokenizer(tokenizer)
-    return attention.train([np.frombuffer(encoder.encode(r["part"].encode()), "<u4") for r in rows], steps=steps)
+    parts = sample_stretches(docs, sample, window, key, text)
+    return attention.train([np.frombuffer(encoder.encode(p.encode()), "<u4") for p in parts], steps=steps)
 
 
-def score_texts(docs: DataFrame, learn: Column, tokenizer: str, frequent: int = 100_000,
+def score_texts(docs: DataFrame, learn: Column, tokenizer: str, frequent: int = 400_000,
                 key: str = "doc_id", text: str = "text") -> DataFrame:
     """Both scores for every row of ``docs``, learned from the rows where ``learn`` holds.
 
@@ -72,14 +69,15 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer: str, frequent: int =
     each token: half a count is added to each of the known words and to one
     unknown), and ``score``, the attention model's log10 probability.  NULL
     and empty texts are one end token; repeated rows are scored one by one.
-    ``frequent`` is how many words every task holds.
+    Every task holds the words that are at least one token in ``frequent``, so
+    never more than that many.
     """
     learned = docs.where(learn)
     counts = stored(word_counts(learned, text), "word-counts")
     sums = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).first()
     tokens, words = sums["n"] or 0, sums["words"]
     whole = float(np.log10(tokens + 0.5 * (words + 1)))
-    common = {bytes(r["word"]): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(frequent).collect()}
+    common = {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") * frequent >= tokens).collect()}
     common = {w: float(np.log10(n + 0.5)) - whole for w, n in common.items()}
     model = fit_attention(learned, tokenizer, key=key, text=text)
 

@@ -68,7 +68,7 @@ def sizes(docs: DataFrame, weight: Column, key: str = "doc_id", source: str = "s
                        (-F.log(uniform) / weight).alias("draw"), F.monotonically_increasing_id().alias("row"))
 
 
-def mix(sized: DataFrame, wanted: DataFrame, range_rows: int = 50_000) -> DataFrame:
+def mix(sized: DataFrame, wanted: DataFrame, range_rows: int = 5_000) -> DataFrame:
     """``sized`` rows with what the mix takes of each.
 
     ``wanted`` has ``source``, ``docs``, ``words`` and ``target`` per source.

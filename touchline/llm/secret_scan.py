@@ -15,9 +15,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from touchline.llm.texts import Compute, col, map_texts
+from touchline.llm.texts import Compute, col, map_texts, sample_stretches
 
 Span = tuple[int, int, str]  # start and end in code points, and kind
 
@@ -258,11 +257,7 @@ def fit_tagger(docs: DataFrame, sample: int = 400, window: int = 800, key: str =
                text: str = "text") -> Tagger:
     """A tagger trained on stretches of up to ``window`` characters from ``sample``
     documents, chosen by a hash of their ids."""
-    place = F.xxhash64(col(key))
-    start = F.pmod(place, F.greatest(F.length(col(text)) - window, F.lit(1))).cast("int") + 1
-    rows = docs.select(place.alias("place"), col(text).substr(start, F.lit(window)).alias("part")).where(
-        "part IS NOT NULL").orderBy("place", "part").limit(sample).collect()
-    return train([r["part"] for r in rows])
+    return train(sample_stretches(docs, sample, window, key, text))
 
 
 def scan(docs: DataFrame, tagger: Tagger, key: str = "doc_id", text: str = "text") -> DataFrame:

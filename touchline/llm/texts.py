@@ -89,3 +89,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the session's shared folder and read back, which
     cuts its lineage and survives the loss of executors."""
     return write_table(df, work_dir(df.sparkSession, label))
+
+
+def hashed_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
+    """``size`` of ``rows``, chosen by a hash of ``key``, or all if there are fewer.
+
+    Only rows with a low hash, about four times as many as wanted, compete for
+    a place, so what reaches the driver does not grow with the number of tasks.
+    """
+    share = min(1.0, 4 * size / max(rows.count(), 1))
+    place = F.xxhash64(key)
+    low = rows if share == 1 else rows.where(place < int((share - 0.5) * 2.0 ** 64))
+    return low.orderBy(place).limit(size)
+
+
+def sample_stretches(docs: DataFrame, size: int, window: int, key: str = "doc_id", text: str = "text") -> list[str]:
+    """A stretch of up to ``window`` characters from each of ``size`` documents with a text."""
+    start = F.pmod(F.xxhash64(col(key)), F.greatest(F.length(col(text)) - window, F.lit(1))).cast("int") + 1
+    chosen = hashed_sample(docs.where(col(text).isNotNull()), col(key), size)
+    return [r[0] for r in chosen.select(col(text).substr(start, F.lit(window))).collect()]

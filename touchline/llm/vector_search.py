@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.texts import col, map_batches, ship_library, stored
+from touchline.llm.texts import col, hashed_sample, map_batches, ship_library, stored
 
 CLOSE = 1e-12  # beyond any rounding error of a cosine
 
@@ -161,7 +161,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = 0.9
     if first is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     rows = rows.where(F.size("v") == first["size"])
-    fitted = matrix(pd.Series([r["v"] for r in rows.orderBy(F.xxhash64("id")).limit(sample).collect()]))
+    fitted = matrix(pd.Series([r["v"] for r in hashed_sample(rows, F.col("id"), sample).collect()]))
     tree = fit_tree(unit(fitted))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +201,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = 0.9
 
 def calibrate(placed: DataFrame, queries: DataFrame, tree: Tree, k: int, recall: float, tests: int) -> int:
     """The fewest leaves to visit so that ``tests`` queries find ``recall`` of their true neighbours."""
-    asked = queries.orderBy(F.xxhash64("id")).limit(tests).collect()
+    asked = hashed_sample(queries, F.col("id"), tests).collect()
     if not asked:
         return 1
     ids, vectors = np.array([r["id"] for r in asked]), matrix(pd.Series([r["v"] for r in asked]))
