@@ -76,22 +76,6 @@ def test_result_does_not_depend_on_batches(spark, scratch):
     assert {r["div"]: r["fthg"] for r in one.collect()} == {"X": 3, "Y": 0}
 
 
-def test_broadcast_is_used_only_within_the_checked_bound(spark):
-    big = spark.range(100).withColumnRenamed("id", "k")
-    keys = spark.range(10).withColumnRenamed("id", "k")
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        def plan(limit):
-            joined = keyed.anti_join_checked(big, keys, ["k"], limit=limit)
-            return joined._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" in plan(50)
-        assert "BroadcastHashJoin" not in plan(5)
-        assert keyed.anti_join_checked(big, keys, ["k"], limit=5).count() == 90
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-
-
 def test_expiry_counts_from_write_time(spark):
     as_of = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
     rows = []

@@ -27,6 +27,10 @@ def is_blank(c: Column | str) -> Column:
 
 
 def fold_case(c: Column | str) -> Column:
-    """Case-folded text for case-insensitive comparison of any Unicode letter."""
+    """Case-folded text for case-insensitive comparison of any Unicode letter.
+
+    Capitals merge letters with several small forms; the capital sharp s is
+    the one letter that they leave apart from its usual spelling.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.upper(col))
+    return F.replace(F.upper(col), F.lit("\u1e9e"), F.lit("SS"))

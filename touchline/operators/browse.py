@@ -140,10 +140,10 @@ def search_matches(stored: DataFrame, text: str = "", start: Any = None, end: An
     """
     rows = stored
     for token in _tokens(text):
-        folded = token.upper().lower()
+        folded = fold_case(F.lit(token))
         rows = rows.where(
-            F.coalesce(F.contains(fold_case("hometeam"), F.lit(folded)), F.lit(False))
-            | F.coalesce(F.contains(fold_case("awayteam"), F.lit(folded)), F.lit(False)))
+            F.coalesce(F.contains(fold_case("hometeam"), folded), F.lit(False))
+            | F.coalesce(F.contains(fold_case("awayteam"), folded), F.lit(False)))
     # Plain comparisons, so they reach the Parquet scan; NULL fails them.
     if start is not None:
         rows = rows.where(F.col("date") >= F.lit(start).cast("date"))

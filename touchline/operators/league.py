@@ -543,7 +543,7 @@ def team_form(stored: DataFrame, last: int = 5) -> DataFrame:
     Rows without a team name (which could be arbitrarily many) have no form
     and are left out.
     """
-    view = team_view(stored).where(F.col("team").isNotNull())
+    view = team_view(stored).where(F.col("team") != "")
     res = (F.when(F.col("win") == 1, F.lit("W")).when(F.col("draw") == 1, F.lit("D"))
            .when(F.col("loss") == 1, F.lit("L")).otherwise(F.lit("-")))
     w = (Window.partitionBy("team", "season").orderBy("date", "div", "match_id")
@@ -559,7 +559,7 @@ def team_form(stored: DataFrame, last: int = 5) -> DataFrame:
 TEAM_FORM_SQL = f"""
 WITH t AS ({TEAM_VIEW_SQL}),
 r AS (SELECT *, CASE WHEN win = 1 THEN 'W' WHEN draw = 1 THEN 'D' WHEN loss = 1 THEN 'L' ELSE '-' END AS res
-      FROM t WHERE team IS NOT NULL)
+      FROM t WHERE team <> '')
 SELECT team, season, div, date, match_id,
        array_to_string(list(res) OVER w, '') AS form,
        CAST(sum(win * 3 + draw) OVER w AS INTEGER) AS points,

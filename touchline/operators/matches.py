@@ -102,9 +102,14 @@ OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
 
 
 def is_json_object(value_text: Column) -> Column:
-    """True when the text is exactly one well-formed JSON object."""
-    return (F.json_object_keys(value_text).isNotNull()
-            & F.coalesce(value_text.rlike(OBJECT_TEXT), F.lit(False)))
+    """True when the text is exactly one well-formed JSON object.
+
+    Put in brackets, such a text is a list of one; anything before or after
+    the object makes a longer list or none.
+    """
+    listed = F.from_json(F.concat(F.lit("["), value_text, F.lit("]")), "array<string>",
+                         {"allowSingleQuotes": "false"})
+    return F.coalesce(value_text.rlike(OBJECT_TEXT) & (F.size(listed) == 1), F.lit(False))
 
 
 def wire_column(name: str) -> str:
@@ -112,22 +117,18 @@ def wire_column(name: str) -> str:
     return f"_wire_{name}"
 
 
-def parse_values(messages: DataFrame, value: str = "value", strict: bool = False) -> DataFrame:
+def parse_values(messages: DataFrame, value: str = "value") -> DataFrame:
     """Messages with the raw text of the 26 wire fields and ``_is_object``.
 
     ``json_tuple`` extracts every field in one pass over the value (exact
     field names; a JSON number keeps its text, so ``2`` and ``2.0`` both
     survive; malformed or truncated JSON gives NULL everywhere).  Being a
     generator, it also keeps later filters on decoded fields from being
-    copied below it, so each value is parsed once.  ``_is_object`` marks
-    values shaped as one JSON object; with ``strict`` it also requires the
-    value to parse.
+    copied below it.  ``_is_object`` marks values that are one JSON object.
     """
     text = F.col(value).cast("string")
-    shape = F.coalesce(text.rlike(OBJECT_TEXT), F.lit(False))
-    is_object = is_json_object(text) if strict else shape
     names = [wire_column(f) for f in WIRE_FIELDS]
-    return messages.select("*", is_object.alias("_is_object"),
+    return messages.select("*", is_json_object(text).alias("_is_object"),
                            F.json_tuple(text, *WIRE_FIELDS).alias(*names))
 
 

@@ -42,23 +42,16 @@ def message_failures(parsed: DataFrame) -> Column:
     return F.when(F.col("_is_object"), checks).otherwise(F.array(F.lit("corrupt")))
 
 
-def validate_messages(messages: DataFrame) -> DataFrame:
-    """Each message's position with the list of checks it fails and a valid flag."""
-    parsed = parse_values(messages, strict=True)
-    return (parsed.select("partition", "offset", message_failures(parsed).alias("failed"))
-            .withColumn("valid", F.size("failed") == 0))
-
-
 def tag_messages(messages: DataFrame) -> DataFrame:
     """Messages with their failed checks (``failed``) and ``valid`` flag."""
-    parsed = parse_values(messages, strict=True)
+    parsed = parse_values(messages)
     tagged = parsed.select(*messages.columns, message_failures(parsed).alias("failed"))
     return tagged.withColumn("valid", F.size("failed") == 0)
 
 
 def split_valid(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Messages split into (valid, rejected); rejects carry their failed checks."""
-    parsed = parse_values(messages, strict=True)
+    parsed = parse_values(messages)
     tagged = parsed.select(*messages.columns, message_failures(parsed).alias("failed"))
     return (tagged.where(F.size("failed") == 0).drop("failed"),
             tagged.where(F.size("failed") > 0))
@@ -97,7 +90,9 @@ _TAIL_FIELDS = WIRE_FIELDS[WIRE_FIELDS.index("AwayTeam") + 1:]
 def csv_line_checks(raw: DataFrame) -> DataFrame:
     """Raw CSV rows with one boolean column per audit check."""
     numeric = COUNT_FIELDS + ODDS_FIELDS
-    parsed = raw.select("*", *[number_text(F.col(f"`{n}`")).alias(f"_num_{n}") for n in numeric])
+    # A generator keeps later filters from being copied below it with all their number parsing.
+    numbers = F.struct(*[number_text(F.col(f"`{n}`")).alias(f"_num_{n}") for n in numeric])
+    parsed = raw.select("*", F.inline(F.array(numbers)))
     kept = ~is_blank("HomeTeam") & ~is_blank("AwayTeam")
     bad_date = parse_match_date(strip_text("Date")).isNull()
     bad_number = F.lit(False)

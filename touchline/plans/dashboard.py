@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import browse, dashboard
+from touchline.session import checkpoint_root
 from touchline.sources.tables import MATCH_DOCUMENTS, read_table
 
 
@@ -102,6 +103,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, n: int = 10000, size
         raw = docs
         page_rows = browse.paginate_matches(raw, page * size, size, page)
     else:
+        checkpoint_root(spark)
         fetched = browse.latest_matches(docs, n).checkpoint(eager=True)
         raw = fetched.drop("rank")
         page_rows = fetched.where((F.col("rank") > (page - 1) * size)

@@ -12,7 +12,7 @@ from touchline.operators import maintenance, quality
 from touchline.operators.matches import decode_messages
 from touchline.plans.ingest import upsert_messages
 from touchline.schema import MATCH_KEY, STORED_COLUMNS
-from touchline.session import ensure_parallelism, work_dir
+from touchline.session import work_dir
 from touchline.sources import keyed
 from touchline.sources.tables import (
     MATCH_CSV_ROWS,
@@ -24,13 +24,13 @@ from touchline.sources.tables import (
 )
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The match topic table, spread over the cores for JSON decoding."""
-    return ensure_parallelism(read_table(spark, tables_dir, MATCH_MESSAGES))
+    """The match topic table."""
+    return read_table(spark, tables_dir, MATCH_MESSAGES)
 
 
 def _csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw CSV rows, spread over the cores for text cleaning."""
-    return ensure_parallelism(read_table(spark, tables_dir, MATCH_CSV_ROWS))
+    """The raw CSV rows."""
+    return read_table(spark, tables_dir, MATCH_CSV_ROWS)
 
 
 
@@ -143,7 +143,7 @@ def compact_keyed_table(spark: SparkSession, tables_dir: str,
     touched = keyed.changed_rows(spark, f"{root}/batches", MATCH_KEY, STORED_COLUMNS).select(
         *MATCH_KEY, F.lit(True).alias("_touched"))
     kept = maintenance.expire_rows(table, as_of, ttl_seconds)
-    (kept.repartition("season").sortWithinPartitions("season", "div", "date")
+    (kept.hint("rebalance", "season").sortWithinPartitions("season", "div", "date")
      .write.partitionBy("season").parquet(f"{root}/snapshot"))
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)

@@ -8,6 +8,7 @@ reads only those two from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Names of the pipeline's tables.
 MATCH_CSV_ROWS = "match_csv_rows"
@@ -31,10 +32,16 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                 mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` and return the table read back
     with the same schema and column order.  An existing table at ``path`` is
-    an error unless ``mode`` says otherwise."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    an error unless ``mode`` says otherwise.
+
+    Folders are named by copies of the ``partition_by`` columns (``by_season``
+    for ``season``): a folder name cannot tell empty text from NULL, so the
+    columns themselves stay in the files.
+    """
+    folders = {f"by_{c}": F.col(c) for c in partition_by}
+    writer = df.withColumns(folders).write.mode(mode) if folders else df.write.mode(mode)
+    if folders:
+        writer = writer.partitionBy(*folders)
     writer.parquet(path)
     spark = df.sparkSession
     return spark.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])

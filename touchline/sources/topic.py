@@ -5,9 +5,9 @@ With a broker, the topic is Kafka (``fmt="kafka"``; options such as
 a folder of Parquet segment files in the Kafka record layout (``key``,
 ``value``, ``topic``, ``partition``, ``offset``, ``timestamp``,
 ``timestampType``), one ``partition=N`` folder per topic partition, each
-file holding at most ``segment_rows`` records in offset order.  A file stream over that folder replays the
-topic from its earliest position, and ``maxFilesPerTrigger`` bounds a
-micro-batch the way ``maxOffsetsPerTrigger`` does for Kafka.
+file in offset order.  A file stream over that folder replays the topic
+from its earliest position, and ``maxFilesPerTrigger`` bounds a micro-batch
+the way ``maxOffsetsPerTrigger`` does for Kafka.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from touchline.schema import ENVELOPE_SCHEMA
 
 DEFAULT_TOPIC = "match-feed"
 DEFAULT_PARTITIONS = 6
-DEFAULT_SEGMENT_ROWS = 100
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -31,12 +30,13 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def to_envelope(messages: DataFrame, topic: str = DEFAULT_TOPIC,
-                partitions: int = DEFAULT_PARTITIONS, timestamp: Column | None = None) -> DataFrame:
+                partitions: int = DEFAULT_PARTITIONS, timestamp: Column | None = None,
+                first_offset: int = 0) -> DataFrame:
     """Keyed messages (``key``, ``value``) to topic records.
 
     The partition is a hash of the key, so every version of a match lands
-    in one partition.  Offsets are unique and increase in publishing order;
-    they are assigned without a shuffle.
+    in one partition.  Offsets are unique and increase in publishing order from
+    ``first_offset``; they are assigned without a shuffle.
     """
     stamp = F.current_timestamp() if timestamp is None else timestamp
     return messages.select(
@@ -44,39 +44,53 @@ def to_envelope(messages: DataFrame, topic: str = DEFAULT_TOPIC,
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.pmod(F.xxhash64(F.col("key").cast("binary")), F.lit(partitions)).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + first_offset).alias("offset"),
         stamp.alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 
 
-def write_log(records: DataFrame, path: str, segment_rows: int = DEFAULT_SEGMENT_ROWS,
+def next_offset(spark: SparkSession, path: str) -> int:
+    """The offset after the highest one in the file-backed topic at ``path``, 0 for a new topic."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return 0
+    highest = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
+    return 0 if highest is None else highest + 1
+
+
+def write_log(records: DataFrame, path: str, segment_rows: int | None = None,
               mode: str = "append") -> None:
-    """Write topic records as segment files of at most ``segment_rows`` records,
-    each from one topic partition in offset order.
+    """Write topic records as segment files, each from one topic partition in offset
+    order, of at most ``segment_rows`` records if that is given.
 
-    Records are range-partitioned by (partition, offset), so the write is
-    spread over all tasks however few partitions the topic has, and each
-    task writes contiguous offset ranges.
+    Every task writes its own records; nothing is shuffled.
     """
-    (records.select(*[f.name for f in ENVELOPE_SCHEMA.fields])
-     .repartitionByRange("partition", "offset")
-     .sortWithinPartitions("partition", "offset")
-     .write.mode(mode).partitionBy("partition")
-     .option("maxRecordsPerFile", segment_rows).parquet(path))
+    writer = (records.select(*[f.name for f in ENVELOPE_SCHEMA.fields])
+              .sortWithinPartitions("partition", "offset")
+              .write.mode(mode).partitionBy("partition"))
+    if segment_rows:
+        writer = writer.option("maxRecordsPerFile", segment_rows)
+    writer.parquet(path)
 
 
 def publish(messages: DataFrame, path: str | None = None, topic: str = DEFAULT_TOPIC,
             fmt: str = "parquet", options: Mapping[str, str] | None = None,
-            partitions: int = DEFAULT_PARTITIONS, segment_rows: int = DEFAULT_SEGMENT_ROWS) -> None:
-    """Publish keyed messages to the topic (Kafka, or a Parquet segment log at ``path``)."""
+            partitions: int = DEFAULT_PARTITIONS, segment_rows: int | None = None) -> None:
+    """Publish keyed messages to the topic (Kafka, or a Parquet segment log at ``path``).
+
+    Publishing again continues after the highest offset, so a later version
+    of a match always has the higher position.  One publisher at a time may
+    write to a file-backed topic.
+    """
     if fmt == "kafka":
         (messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
          .write.format("kafka").option("topic", topic).options(**(options or {})).save())
         return
     if path is None:
         raise ValueError("a file-backed topic needs a path")
-    write_log(to_envelope(messages, topic, partitions), path, segment_rows)
+    first = next_offset(messages.sparkSession, path)
+    write_log(to_envelope(messages, topic, partitions, first_offset=first), path, segment_rows)
 
 
 def read_topic(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
@@ -92,17 +106,17 @@ def read_topic(spark: SparkSession, path: str | None = None, fmt: str = "parquet
 
 
 def subscribe(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
-              max_per_trigger: int | None = None, segment_rows: int = DEFAULT_SEGMENT_ROWS,
-              min_partitions: int | None = None,
+              max_per_trigger: int | None = None, segment_rows: int | None = None,
+              max_files: int | None = None, min_partitions: int | None = None,
               options: Mapping[str, str] | None = None, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The topic as a streaming DataFrame, from its earliest position.
 
     ``max_per_trigger`` caps the records of one micro-batch: exactly for
-    Kafka, and through whole segment files (``max_per_trigger //
-    segment_rows`` of them) for a file-backed topic.  ``min_partitions``
-    spreads each micro-batch over at least that many tasks (Kafka splits
-    offset ranges; a file-backed topic is redistributed round-robin), for
-    when the topic has fewer partitions than the cluster has cores.
+    Kafka, and through whole segment files of ``segment_rows`` records for a
+    file-backed topic, whose files can also be capped directly with
+    ``max_files``.  ``min_partitions`` lets Kafka split offset ranges when the
+    topic has fewer partitions than the cluster has cores.  Messages that the
+    broker has already expired are skipped (``failOnDataLoss=false``).
     ``path`` may also name a single Parquet file holding the whole topic.
     """
     if fmt == "kafka":
@@ -117,19 +131,20 @@ def subscribe(spark: SparkSession, path: str | None = None, fmt: str = "parquet"
         raise ValueError("a file-backed topic needs a path")
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_per_trigger:
-        if max_per_trigger < segment_rows:
+        if not segment_rows or max_per_trigger < segment_rows:
             raise ValueError("max_per_trigger must be at least the segment size of the log")
-        reader = reader.option("maxFilesPerTrigger", str(max_per_trigger // segment_rows))
-    return _spread(_load(spark, reader, path), min_partitions)
+        max_files = max_per_trigger // segment_rows
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return _load(spark, reader, path)
 
 
-def subscribe_file(spark: SparkSession, path: str, schema, max_files: int | None = None,
-                   min_partitions: int | None = None) -> DataFrame:
+def subscribe_file(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
     """Any Parquet table (a folder, or one file) as a file stream with ``schema``."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return _spread(_load(spark, reader, path), min_partitions)
+    return _load(spark, reader, path)
 
 
 def _load(spark: SparkSession, reader, path: str) -> DataFrame:
@@ -137,7 +152,3 @@ def _load(spark: SparkSession, reader, path: str) -> DataFrame:
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
-
-
-def _spread(stream: DataFrame, min_partitions: int | None) -> DataFrame:
-    return stream.repartition(min_partitions) if min_partitions else stream
