@@ -26,8 +26,8 @@ class Shape:
     start: int = 49_406
     end: int = 49_407
     width: int = 16
-    hidden: int = 32
-    classes: int = 64
+    hidden: int = 16
+    classes: int = 32
     window: int = 32
     overlap: int = 8
 
@@ -65,9 +65,12 @@ def forward(w: Weights, x: np.ndarray, inside: np.ndarray, skip: int) -> tuple[n
     own = h[:, skip:]
     q, k, v = own @ w["q"], h @ w["k"], h @ w["v"]
     size = x.shape[1]
-    seen = np.tril(np.ones((size, size), bool))[skip:] & inside[:, None, :]
-    a = np.where(seen, q @ k.transpose(0, 2, 1) * np.float32(w["q"].shape[0] ** -0.5), BLOCKED)
-    a = np.exp(a - a.max(axis=-1, keepdims=True))
+    a = (q * np.float32(w["q"].shape[0] ** -0.5)) @ k.transpose(0, 2, 1)
+    a += np.triu(np.full((size, size), BLOCKED), 1)[skip:]
+    if not inside.all():
+        a += np.where(inside, np.float32(0), BLOCKED)[:, None]
+    a -= a.max(axis=-1, keepdims=True)
+    np.exp(a, out=a)
     a /= a.sum(axis=-1, keepdims=True)
     mixed = a @ v
     z = own + mixed @ w["o"]
@@ -121,8 +124,10 @@ class LanguageModel:
         x, inside, y, counted, of = windows(texts, self.shape)
         for i in range(0, len(x), batch):
             part = slice(i, i + batch)
-            scores = log_softmax(forward(self.weights, x[part], inside[part], self.shape.overlap)[0])
+            scores = forward(self.weights, x[part], inside[part], self.shape.overlap)[0]
+            scores -= scores.max(axis=-1, keepdims=True)
             found = np.take_along_axis(scores, self.class_of[y[part]][..., None], axis=2)[..., 0]
+            found = found - np.log(np.exp(scores, out=scores).sum(axis=-1))
             found = np.where(counted[part], found + self.within[y[part]], 0).sum(axis=1, dtype=np.float64)
             np.add.at(total, of[part], found)
         return total / np.log(10)

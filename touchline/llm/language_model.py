@@ -60,7 +60,7 @@ def fit_attention(docs: DataFrame, tokenizer: str, sample: int = 500, window: in
     return attention.train([np.frombuffer(encoder.encode(p.encode()), "<u4") for p in parts], steps=steps)
 
 
-def score_texts(docs: DataFrame, learn: Column, tokenizer: str, frequent: int = 400_000,
+def score_texts(docs: DataFrame, learn: Column, tokenizer: str, frequent: int = 1_000_000,
                 key: str = "doc_id", text: str = "text") -> DataFrame:
     """Both scores for every row of ``docs``, learned from the rows where ``learn`` holds.
 
