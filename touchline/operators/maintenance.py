@@ -40,6 +40,28 @@ def dedupe_match_log(docs: DataFrame) -> DataFrame:
     return latest_per_key(docs.select(*DOCUMENT_COLUMNS), MATCH_KEY, ["processing_ts", "doc_id"])
 
 
+# Documents store their processing time this far ahead of the clock.
+LOG_CLOCK_AHEAD = "INTERVAL 7 HOURS"
+
+
+def restore_matches(backup: DataFrame, docs: DataFrame) -> DataFrame:
+    """The keyed match table rebuilt from a ``backup`` of it and the document log.
+
+    Every key of either has one row, the version written last, taken whole.
+    At equal times a document wins over the backup, then the greatest document
+    id.  Documents without a real date, season or league are left out.
+    """
+    types = {f.name: f.dataType for f in backup.schema.fields}
+    logged = (docs.withColumn("date", parse_match_date("date"))
+              .withColumn("written_at", F.col("processing_ts") - F.expr(LOG_CLOCK_AHEAD))
+              .dropna(subset=["date", "season", "div"]))
+    versions = backup.select(*STORED_COLUMNS, F.lit(False).alias("logged"),
+                             F.lit(None).cast("string").alias("doc_id")).unionByName(
+        logged.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in STORED_COLUMNS],
+                      F.lit(True).alias("logged"), "doc_id"))
+    return latest_per_key(versions, MATCH_KEY, ["written_at", "logged", "doc_id"]).select(*STORED_COLUMNS)
+
+
 DEDUPE_MATCH_LOG_SQL = """
 SELECT * FROM match_documents
 QUALIFY row_number() OVER (PARTITION BY season, div, date, match_id

@@ -23,6 +23,7 @@ from touchline.sources.tables import (
     write_table,
 )
 
+
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The match topic table."""
     return read_table(spark, tables_dir, MATCH_MESSAGES)
@@ -33,7 +34,6 @@ def _csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MATCH_CSV_ROWS)
 
 
-
 def dedupe_match_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The document log collapsed to its latest version per match key."""
     return maintenance.dedupe_match_log(read_table(spark, tables_dir, MATCH_DOCUMENTS))
@@ -153,3 +153,19 @@ def compact_keyed_table(spark: SparkSession, tables_dir: str,
             .agg(F.count_if(alive).alias("rows"),
                  F.count_if(alive & F.col("_touched").isNotNull()).alias("replaced"),
                  F.count_if(~alive).alias("expired")))
+
+
+def restore_match_store(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Restore the lost keyed match table from its last backup and the document log.
+
+    The restored table is written to ``target``, one folder per season, and
+    checked: a key that repeats is an error.
+    """
+    restored = write_table(
+        maintenance.restore_matches(read_table(spark, tables_dir, STORED_MATCHES),
+                                    read_table(spark, tables_dir, MATCH_DOCUMENTS)),
+        target or work_dir(spark, "restored-matches"), ("season",))
+    repeated = restored.groupBy(*MATCH_KEY).count().where("count > 1").first()
+    if repeated is not None:
+        raise ValueError(f"the restored table repeats the key {repeated}")
+    return restored
