@@ -28,8 +28,8 @@ class Shape:
     width: int = 16
     hidden: int = 16
     classes: int = 32
-    window: int = 24
-    overlap: int = 4
+    window: int = 32
+    overlap: int = 8
 
 
 def log_softmax(x: np.ndarray) -> np.ndarray:
