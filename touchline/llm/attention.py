@@ -9,18 +9,21 @@ for the whole vocabulary at every position.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 Weights = dict[str, np.ndarray]
 
 BLOCKED = np.float32(-1e9)
+# Scoring holds attention and class scores within these bounds, so that no exponential overflows.
+BOUNDS = np.float32(-60), np.float32(60)
 
 
 @dataclass
 class Shape:
     """Sizes of the model.  ``window`` inputs are seen at once; the first ``overlap``
-    of them are context that the window before has already scored."""
+    of them, at most half, are context that the window before has already scored."""
 
     vocabulary: int = 49_408
     start: int = 49_406
@@ -116,6 +119,39 @@ class LanguageModel:
     class_of: np.ndarray
     within: np.ndarray  # log probability of each id within its class
 
+    @cached_property
+    def first_layer(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each id and each place as the attention layer sees it: itself, its query, its key
+        and its value, side by side.  All four are linear, so that those of an input are a sum of
+        two rows, and scoring multiplies no matrices for them."""
+        w = self.weights
+        d = w["q"].shape[0]
+        views = np.hstack([np.eye(d, dtype=np.float32), w["q"] * np.float32(d ** -0.5), w["k"], w["v"] @ w["o"]])
+        return w["ids"] @ views, w["places"] @ views
+
+    def class_scores(self, x: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        """What ``forward`` returns first, one row per position after the overlap, without the rest."""
+        w, skip, (ids, places) = self.weights, self.shape.overlap, self.first_layer
+        h = ids.take(x, axis=0)
+        h += places
+        own, q, k, v = np.split(h, 4, axis=2)
+        a = q[:, skip:] @ k.transpose(0, 2, 1)
+        np.exp(np.clip(a, *BOUNDS, out=a), out=a)
+        a *= np.tri(x.shape[1], dtype=np.float32)[skip:]
+        # Only a text's first window begins before the text.  What lies past its end is
+        # seen from there alone, where nothing counts.
+        a[~inside[:, 0], :, :skip] = 0
+        z = a @ v
+        z /= a @ np.ones((x.shape[1], 1), np.float32)
+        z += own[:, skip:]
+        z = z.reshape(-1, z.shape[2])
+        r = z @ w["in"]
+        r += w["in_bias"]
+        z += np.maximum(r, 0, out=r) @ w["out"]
+        scores = z @ w["classes"]
+        scores += w["class_bias"]
+        return scores
+
     def score(self, texts: list[np.ndarray], batch: int = 256) -> np.ndarray:
         """The log10 probability of each text, given as subword ids; its end counts too."""
         total = np.zeros(len(texts))
@@ -124,12 +160,13 @@ class LanguageModel:
         x, inside, y, counted, of = windows(texts, self.shape)
         for i in range(0, len(x), batch):
             part = slice(i, i + batch)
-            scores = forward(self.weights, x[part], inside[part], self.shape.overlap)[0]
-            scores -= scores.max(axis=-1, keepdims=True)
-            found = np.take_along_axis(scores, self.class_of[y[part]][..., None], axis=2)[..., 0]
-            found = found - np.log(np.exp(scores, out=scores).sum(axis=-1))
-            found = np.where(counted[part], found + self.within[y[part]], 0).sum(axis=1, dtype=np.float64)
-            np.add.at(total, of[part], found)
+            scores = self.class_scores(x[part], inside[part])
+            np.clip(scores, *BOUNDS, out=scores)
+            ids = y[part].ravel()
+            found = scores[np.arange(len(ids)), self.class_of[ids]] + self.within[ids]
+            found -= np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
+            found = np.where(counted[part], found.reshape(-1, y.shape[1]), 0).sum(axis=1, dtype=np.float64)
+            total += np.bincount(of[part], found, minlength=len(texts))
         return total / np.log(10)
 
 

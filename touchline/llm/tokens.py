@@ -19,7 +19,6 @@ WORD_BPE = "word_bpe_49k.json"
 _PLAIN = re.compile(r"[ \t-\r!-;=-~À-ÖØ-öø-ÿ]*")
 # The tokenizer's own split of a lower-cased text, for those characters.
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ \t-\ra-zß-öø-ÿ0-9]+")
-_WORDS = re.compile(r"[^ \t-\r]+")
 
 
 def tokenizer_path(folder: str | None = None, name: str = WORD_BPE) -> str:
@@ -40,37 +39,51 @@ def pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def split(text: str) -> list[str]:
-    """Lower-cased parts of the plain words of a text, and its other words as they are."""
-    if _PLAIN.fullmatch(text):
-        return _PARTS.findall(text.lower())
-    return [part for word in _WORDS.findall(text)
-            for part in (_PARTS.findall(word.lower()) if _PLAIN.fullmatch(word) else (word,))]
+def split(word: str) -> list[str]:
+    """The lower-cased parts of a plain word, or another word as it is."""
+    return _PARTS.findall(word.lower()) if _PLAIN.fullmatch(word) else [word]
 
 
 class CachedTokenizer(dict):
-    """Packed ids by part; new parts are encoded on first use, and at most ``most`` are kept."""
+    """Packed ids by word, as UTF-8 with A-Z in lower case.
 
-    def __init__(self, path: str, most: int = 400_000):
+    New words are put together from their parts, which have a cache of their
+    own.  Each cache keeps at most about ``most`` entries, and none over ``longest``
+    characters.
+    """
+
+    def __init__(self, path: str, most: int = 300_000, longest: int = 64):
         super().__init__()
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.tokenizer, self.most, self.longest = Tokenizer.from_file(path), most, longest
         self.tokenize, self.letters = self.tokenizer.model.tokenize, _byte_letters()
+        self.parts: dict[str, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        packed = b"".join(map(self.encode_part, split(word.decode("utf-8", "replace"))))
+        if len(word) <= self.longest:
+            self[word] = packed
+        return packed
 
-    def __missing__(self, part: str) -> bytes:
-        if part.isascii() and _PLAIN.fullmatch(part):
-            ids = [t.id for t in self.tokenize(part)]
-        elif _PLAIN.fullmatch(part):
-            ids = [t.id for t in self.tokenize(part.encode().decode("latin-1").translate(self.letters))]
+    def encode_part(self, part: str) -> bytes:
+        """The packed ids of one part from ``split``."""
+        if part in self.parts:
+            return self.parts[part]
+        if _PLAIN.fullmatch(part):
+            letters = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            ids = [t.id for t in self.tokenize(letters)]
         else:
             ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        packed = self[part] = pack(ids)
+        packed = pack(ids)
+        if len(part) <= self.longest:
+            self.parts[part] = packed
         return packed
 
     def encode(self, text: bytes | None) -> bytes:
         """The packed ids of ``text``; NULL and empty texts have none."""
-        if len(self) > self.most:
-            self.clear()
-        return b"".join(map(self.__getitem__, split((text or b"").decode("utf-8", "replace"))))
+        for cache in (self, self.parts):
+            if len(cache) > self.most:
+                cache.clear()
+        return b"".join(map(self.__getitem__, (text or b"").lower().split()))
 
 
 _loaded: dict[str, CachedTokenizer] = {}
