@@ -8,9 +8,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import browse, league
+from touchline.operators import browse, fixtures, forecast, league
 from touchline.session import work_dir
-from touchline.sources.tables import STORED_MATCHES, read_table, write_table
+from touchline.sources.tables import MATCH_DOCUMENTS, STORED_MATCHES, read_table, write_table
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,3 +141,18 @@ def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_form(spark: SparkSession, tables_dir: str, last: int = 5) -> DataFrame:
     """Each team's rolling form over its last matches of the season."""
     return league.team_form(_stored(spark, tables_dir), last)
+
+
+def missing_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixtures that the keyed table lacks, to find matches lost on the way."""
+    return fixtures.missing_fixtures(_stored(spark, tables_dir), read_table(spark, tables_dir, MATCH_DOCUMENTS))
+
+
+def team_ratings(spark: SparkSession, tables_dir: str, weight: float = 1.0) -> DataFrame:
+    """Team ratings adjusted for the strength of opponents and for home advantage."""
+    return fixtures.team_ratings(_stored(spark, tables_dir), weight)
+
+
+def forecast_matches(spark: SparkSession, tables_dir: str, from_date: str = "2024-08-01") -> DataFrame:
+    """Result probabilities of the matches from ``from_date`` on."""
+    return forecast.forecast_matches(_stored(spark, tables_dir), from_date)

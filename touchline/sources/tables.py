@@ -29,17 +29,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
-                mode: str = "errorifexists") -> DataFrame:
+                mode: str = "errorifexists", order_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` and return the table read back
     with the same schema and column order.  An existing table at ``path`` is
     an error unless ``mode`` says otherwise.
 
     Folders are named by copies of the ``partition_by`` columns (``by_season``
     for ``season``): a folder name cannot tell empty text from NULL, so the
-    columns themselves stay in the files.
+    columns themselves stay in the files.  ``order_by`` sorts the rows of each file.
     """
     folders = {f"by_{c}": F.col(c) for c in partition_by}
-    writer = df.withColumns(folders).write.mode(mode) if folders else df.write.mode(mode)
+    rows = df.withColumns(folders) if folders else df
+    if order_by:
+        rows = rows.sortWithinPartitions(*folders, *order_by)
+    writer = rows.write.mode(mode)
     if folders:
         writer = writer.partitionBy(*folders)
     writer.parquet(path)
