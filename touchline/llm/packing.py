@@ -6,8 +6,8 @@ of corpus.  A configuration is one way to fill a sequence.  The linear program
 that covers the histogram with the fewest configurations is solved by
 multiplicative weights: in each round a knapsack dynamic program finds the
 configuration worth most, and the lengths it covers lose worth (Plotkin,
-Shmoys and Tardos, 1995).  The solution is rounded down, and the pieces left
-over are packed best-fit, largest first.
+Shmoys and Tardos, 1995).  The pieces left over are packed best-fit, largest
+first: into the gaps of those sequences, then into new ones.
 
 Spark then numbers the pieces of each length and looks their places up.
 """
@@ -32,80 +32,105 @@ Pattern = tuple[dict[int, int], int]  # pieces per length, and how many sequence
 
 def best_fill(lengths: np.ndarray, worth: np.ndarray, most: np.ndarray, capacity: int) -> dict[int, int]:
     """The pieces per length that fit into ``capacity`` and are worth most: a knapsack
-    with up to ``most`` pieces of each of the ``lengths``, each piece worth ``worth``."""
+    with up to ``most`` pieces of each of the ``lengths``, each piece worth ``worth``.
+
+    Pieces of a length are taken in bundles of 1, 2, 4 and so on, and what is left
+    to ``most``, which make up every number of them.  Of equal fills, the one with the
+    lengths named first is found."""
     best = np.zeros(capacity + 1)
-    items, taken = np.repeat(np.arange(len(lengths)), most), []
-    for i in items:
-        length = lengths[i]
-        value = best[:-length] + worth[i]
-        better = value > best[length:]
-        best[length:][better] = value[better]
-        taken.append(better)
+    items, taken = [], []
+    for length, value, n in zip(lengths.tolist(), worth.tolist(), most.tolist(), strict=True):
+        bundle = 1
+        while n:
+            bundle = min(bundle, n)
+            items.append((length, bundle))
+            n -= bundle
+            size = bundle * length
+            with_it = best[:-size] + bundle * value
+            better = with_it > best[size:]
+            best[size:][better] = with_it[better]
+            taken.append(better)
+            bundle *= 2
     found: dict[int, int] = {}
     room = capacity
-    for i, better in zip(items[::-1], taken[::-1], strict=True):
-        length = int(lengths[i])
-        if room >= length and better[room - length]:
-            found[length] = found.get(length, 0) + 1
-            room -= length
+    for (length, bundle), better in zip(items[::-1], taken[::-1], strict=True):
+        size = bundle * length
+        if room >= size and better[room - size]:
+            found[length] = found.get(length, 0) + bundle
+            room -= size
     return found
 
 
 def configurations(demand: np.ndarray, rounds: int, rate: float, columns: int = 48,
-                   copies: int = 2, rest: float = 0.2, seed: int = 5) -> list[tuple[dict[int, int], float]]:
-    """An approximate solution of the covering program: configurations and how often each is used.
+                   rest: float = 0.2, seed: int = 5) -> tuple[list[Pattern], np.ndarray]:
+    """An approximate solution of the covering program in whole numbers: configurations with
+    how often each is used, and the histogram of the pieces that they leave.
 
     Every round prices ``columns`` lengths, drawn by the tokens that they
-    still have to cover, with up to ``copies`` pieces of each (partial pricing).
-    The last ``rest`` of the tokens are left to fill the gaps that rounding makes.
+    still have to cover, with as many pieces of each as fit (partial pricing).
+    The last ``rest`` of the tokens are left to fill the gaps of the configurations.
     """
     capacity, rng = len(demand) - 1, np.random.default_rng(seed)
-    lengths, left, found = np.arange(capacity + 1), demand.astype(float), []
+    lengths, left, found = np.arange(capacity + 1), demand.copy(), []
     total = float(lengths @ demand)
     for _ in range(rounds):
-        open_lengths = np.flatnonzero(left >= 1)
-        mass = left[open_lengths] * lengths[open_lengths]
+        open_lengths = np.flatnonzero(left)
+        mass = (left[open_lengths] * lengths[open_lengths]).astype(float)
         if mass.sum() <= rest * total:
             break
-        drawn = np.unique(rng.choice(open_lengths, columns, p=mass / mass.sum()))
+        drawn = np.unique(rng.choice(open_lengths, columns, p=mass / mass.sum()))[::-1]
         worth = drawn * np.exp(rate * (left[drawn] / demand[drawn] - 1))
-        fill = best_fill(drawn, worth, np.minimum(np.minimum(copies, capacity // drawn), left[drawn]).astype(int),
-                         capacity)
-        times = min(left[length] / n for length, n in fill.items())
-        for length, n in fill.items():
-            left[length] -= times * n
-        found.append((fill, times))
-    return found
-
-
-def best_fit(left: np.ndarray) -> list[Pattern]:
-    """All pieces of the histogram ``left``, packed largest first, each next to the largest that still fit."""
+        fill = best_fill(drawn, worth, np.minimum(capacity // drawn, left[drawn]), capacity)
+        found.append((fill, take(left, fill)))
+    return found, left
+
+
+def take(left: np.ndarray, fill: dict[int, int], most: int | None = None) -> int:
+    """Take the pieces of ``fill`` out of ``left`` as often as they last, at most ``most`` times; returns how often."""
+    times = min(int(left[length]) // n for length, n in fill.items())
+    times = times if most is None else min(times, most)
+    for length, n in fill.items():
+        left[length] -= times * n
+    return times
+
+
+def largest_first(left: np.ndarray, room: int) -> dict[int, int]:
+    """Pieces of ``left`` for ``room`` tokens: the largest that fits, next to it the largest that still fits, and so on."""
+    # The largest length present up to each size.
+    fitting = np.maximum.accumulate(np.where(left[:room + 1] > 0, np.arange(room + 1), 0))
+    fill, longest = {}, room
+    while length := int(fitting[min(room, longest)]):
+        fill[length] = min(room // length, int(left[length]))
+        room -= fill[length] * length
+        longest = length - 1
+    return fill
+
+
+def best_fit(left: np.ndarray, begun: list[Pattern] | None = None) -> list[Pattern]:
+    """The sequences ``begun`` and all pieces of the histogram ``left``, packed largest
+    first: into the gaps of those sequences, the narrowest first, then into new ones."""
     left, capacity, out = left.copy(), len(left) - 1, []
+    gaps = [(capacity - sum(length * n for length, n in fill.items()), fill, times) for fill, times in begun or []]
+    for room, fill, times in sorted(gaps, key=lambda g: g[0]):
+        while times and (more := largest_first(left, room)):
+            filled = take(left, more, times)
+            out.append(({length: fill.get(length, 0) + more.get(length, 0) for length in fill | more}, filled))
+            times -= filled
+        if times:
+            out.append((fill, times))
     while left.any():
-        # The largest length present up to each size.
-        fitting = np.maximum.accumulate(np.where(left > 0, np.arange(capacity + 1), 0))
-        room, fill, longest = capacity, {}, capacity
-        while length := int(fitting[min(room, longest)]):
-            fill[length] = min(room // length, int(left[length]))
-            room -= fill[length] * length
-            longest = length - 1
-        times = min(int(left[length]) // n for length, n in fill.items())
-        for length, n in fill.items():
-            left[length] -= times * n
-        out.append((fill, times))
+        fill = largest_first(left, capacity)
+        out.append((fill, take(left, fill)))
     return out
 
 
 def plan(demand: np.ndarray, rounds: int = 4000, rate: float = 0.03) -> list[Pattern]:
-    """How to pack ``demand[l]`` pieces of each length l into sequences of ``len(demand) - 1`` tokens."""
-    left, rounded = demand.copy(), []
-    for fill, times in configurations(demand, rounds, rate):
-        whole = min(int(times), *(int(left[length]) // n for length, n in fill.items()))
-        if whole:
-            rounded.append((fill, whole))
-            for length, n in fill.items():
-                left[length] -= whole * n
-    return rounded + best_fit(left)
+    """How to pack ``demand[l]`` pieces of each length l into sequences of ``len(demand) - 1`` tokens.
+
+    For some histograms best fit alone needs fewer sequences than the program, so the
+    better of both plans is taken."""
+    begun, left = configurations(demand, rounds, rate)
+    return min(best_fit(left, begun), best_fit(demand), key=lambda patterns: sum(times for _, times in patterns))
 
 
 def places(patterns: list[Pattern]) -> np.ndarray:
