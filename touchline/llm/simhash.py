@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
@@ -28,6 +28,7 @@ from touchline.llm.texts import Compute, col, map_batches, map_texts, stored
 
 SEED = 42
 BITS = 64
+ROW = "__row"
 CHUNK = 1 << 15  # shingles whose bits are unpacked at once
 # Masks that keep every other field of 1, 2 and 4 bits.
 FIELDS = {1: 0x5555555555555555, 2: 0x3333333333333333, 4: 0x0F0F0F0F0F0F0F0F}
@@ -147,6 +148,20 @@ def compare_tiles(prints: DataFrame, radius: int, width: int, most: int | None)
     return map_batches(placed.repartition("tile").sortWithinPartitions("tile"), compare, "a bigint, b bigint")
 
 
+def linked_fingerprints(prints: DataFrame, first: Column, radius: int, most_in_tile: int) -> DataFrame:
+    """``fingerprint``, ``root`` and ``first`` for each distinct fingerprint of ``prints``.
+
+    ``root`` is the same for all fingerprints reachable over links of at most
+    ``radius`` bits; ``first`` aggregates the rows of the fingerprint.
+    """
+    nodes = prints.groupBy("fingerprint").agg(first.alias("first"))
+    found = stored(compare_tiles(nodes.select("fingerprint"), radius, 8, most_in_tile), "tile-links")
+    crowded = found.where("b IS NULL").select(F.col("a").alias("fingerprint")).distinct()
+    links = found.where("b IS NOT NULL").union(compare_tiles(crowded, radius, 1, None))
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    return nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, most_in_tile: int = 512,
                     key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``fingerprint`` and ``component_id`` for every row of ``docs``.
@@ -159,24 +174,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, most_in_
     the text are read.
     """
     prints = stored(with_fingerprints(docs, [key], shingle, text), "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min(col(key)).alias("first"))
-    found = stored(compare_tiles(nodes.select("fingerprint"), radius, 8, most_in_tile), "tile-links")
-    crowded = found.where("b IS NULL").select(F.col("a").alias("fingerprint")).distinct()
-    links = found.where("b IS NOT NULL").union(compare_tiles(crowded, radius, 1, None))
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    nodes = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    nodes = linked_fingerprints(prints, F.min(col(key)), radius, most_in_tile)
     lowest = nodes.groupBy("root").agg(F.min("first").alias("component_id"))
     component = nodes.join(lowest, "root").select("fingerprint", "component_id")
     return prints.join(component, "fingerprint").select(col(key), "fingerprint", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2,
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, most_in_tile: int = 512,
                             key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, the one with the smallest key."""
-    found = near_duplicates(docs, shingle, radius, key=key, text=text)
-    first = found.where(col(key).eqNullSafe(F.col("component_id"))).groupBy(col(key).alias("__key")).agg(
-        F.count(F.lit(1)).alias("__rows"))
-    once = docs.join(first.where("__rows = 1"), col(key).eqNullSafe(F.col("__key")), "left_semi")
-    # A key that several rows share keeps one of them.
-    again = docs.join(first.where("__rows > 1"), col(key).eqNullSafe(F.col("__key")), "left_semi")
-    return once.unionByName(again.dropDuplicates([key]))
+    """``docs`` with one row of each group of near duplicates, the one with the smallest key.
+
+    Rows are told apart by a number stored with them, so keys may be NULL or
+    shared by different texts.  A row with a NULL key stays only if its group has no other.
+    """
+    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    prints = stored(with_fingerprints(rows, [key, ROW], shingle, text), "fingerprints")
+    first = F.min(F.struct(col(key).isNull().alias("unnamed"), col(key).alias("key"), F.col(ROW).alias("row")))
+    nodes = linked_fingerprints(prints, first, radius, most_in_tile)
+    kept = nodes.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.row").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(*map(col, docs.columns))
