@@ -152,15 +152,15 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = 0.9
     candidate.  The tree is fitted to ``sample`` vectors, visits are calibrated
     on ``tests`` queries for ``recall``, and leaves are searched in blocks of about
     ``block`` vectors.  Vectors that are NULL, zero or not finite take no part,
-    nor do those of another length than the first by id.  Rows that share an id
+    nor do those of another length than most (of equally many, the longer).  Rows that share an id
     are candidates one by one, but never for their own id.
     """
     rows = stored(usable(vectors, key, vector), "vectors")
     ship_library(vectors.sparkSession)
-    first = rows.orderBy("id").select(F.size("v").alias("size")).first()
-    if first is None:
+    usual = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    if usual is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    rows = rows.where(F.size("v") == first["size"])
+    rows = rows.where(F.size("v") == usual["size"])
     fitted = matrix(pd.Series([r["v"] for r in hashed_sample(rows, F.col("id"), sample).collect()]))
     tree = fit_tree(unit(fitted))
 
