@@ -16,7 +16,6 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -52,6 +51,16 @@ class Tree:
                 node = low + best
             yield int(self.leaf[node])
 
+    def leaves_to_search(self, vector: np.ndarray, visits: int, sizes: np.ndarray, least: int) -> list[int]:
+        """The first ``visits`` leaves of the walk, and the next ones until all hold ``least`` vectors."""
+        found, held = [], 0
+        for leaf in self.leaves(vector):
+            if len(found) >= visits and held >= least:
+                break
+            found.append(leaf)
+            held += int(sizes[leaf])
+        return found
+
     def place(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector: the nearest child at every level."""
         node = np.zeros(len(vectors), np.int64)
@@ -150,8 +159,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = 0.9
 
     Queries are the rows where ``is_query`` (over ``id``) holds; every other row is a
     candidate.  The tree is fitted to ``sample`` vectors, visits are calibrated
-    on ``tests`` queries for ``recall``, and leaves are searched in blocks of about
-    ``block`` vectors.  Vectors that are NULL, zero or not finite take no part,
+    on ``tests`` queries for ``recall`` and go on until ``k`` candidates are reached, if
+    there are so many, and leaves are searched in blocks of about ``block`` vectors.  Vectors that are NULL, zero or not finite take no part,
     nor do those of another length than most (of equally many, the longer).  Rows that share an id
     are candidates one by one, but never for their own id.
     """
@@ -174,18 +183,26 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = 0.9
     queries = placed.where(is_query)
     visits = calibrate(placed, queries, tree, k, recall, tests)
 
+    # A leaf with many vectors is searched in several blocks, each by all of its queries.
+    blocks = stored(placed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")), "leaf-sizes").select(
+        "leaf", "n", F.ceil(F.col("n") / block).alias("blocks"))
+    sizes = np.zeros(tree.leaf.max() + 1, np.int64)
+    for r in blocks.collect():
+        sizes[r["leaf"]] = r["n"]
+    blocks = blocks.drop("n")
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            order = [list(islice(tree.leaves(v), visits))
-                     for v in unit(matrix(b.column(1)))] if b.num_rows else []
+            order = [tree.leaves_to_search(v, visits, sizes, k + own) for v, own in zip(
+                unit(matrix(b.column(1))), b.column(2).to_pylist(), strict=True)] if b.num_rows else []
             yield pa.RecordBatch.from_arrays([*b.columns[:2], pa.array(order, pa.list_(pa.int64()))],
                                              names=["id", "v", "leaves"])
 
-    # A leaf with many vectors is searched in several blocks, each by all of its queries.
-    blocks = placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    # Rows with the id of a query are no candidates for it, so that many more are to be reached.
+    own = queries.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
     part = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
     members = placed.join(blocks, "leaf").select("leaf", part, "id", "v")
-    asked = (map_batches(queries, visit, "id bigint, v array<double>, leaves array<bigint>")
+    asked = (map_batches(queries.join(own, "id").select("id", "v", "own"), visit, "id bigint, v array<double>, leaves array<bigint>")
              .select("id", "v", F.explode("leaves").alias("leaf")).join(blocks, "leaf")
              .select("leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "v"))
 
