@@ -170,13 +170,50 @@ class LanguageModel:
         return total / np.log(10)
 
 
+class Trainer:
+    """Fits the weights of a model in place, with Adam."""
+
+    def __init__(self, model: LanguageModel):
+        self.model, self.steps = model, 0
+        self.first, self.second = ({n: np.zeros_like(v) for n, v in model.weights.items()} for _ in range(2))
+
+    def step(self, x: np.ndarray, inside: np.ndarray, y: np.ndarray, counted: np.ndarray, pace: float) -> None:
+        """One step down the slope of some windows."""
+        w, self.steps = self.model.weights, self.steps + 1
+        scores, kept = forward(w, x, inside, self.model.shape.overlap)
+        wrong = np.exp(log_softmax(scores))
+        truth = self.model.class_of[y][..., None]
+        np.put_along_axis(wrong, truth, np.take_along_axis(wrong, truth, axis=2) - 1, axis=2)
+        wrong *= counted[..., None] / np.float32(max(counted.sum(), 1))
+        for name, slope in slopes(w, x, kept, wrong).items():
+            first, second = self.first[name], self.second[name]
+            first += 0.1 * (slope - first)
+            second += 0.01 * (slope ** 2 - second)
+            w[name] -= (pace * first / (1 - 0.9 ** self.steps)
+                        / (np.sqrt(second / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
+
+    def read(self, texts: list[np.ndarray], rng: np.random.Generator, pace: float, batch: int = 512) -> int:
+        """Learn from every window of ``texts`` once, in random order; returns how many there were."""
+        x, inside, y, counted, _ = windows(texts, self.model.shape)
+        order = rng.permutation(len(x))
+        for i in range(0, len(x), batch):
+            rows = order[i:i + batch]
+            self.step(x[rows], inside[rows], y[rows], counted[rows], pace * len(rows) / batch)
+        return len(x)
+
+
 def train(texts: list[np.ndarray], shape: Shape | None = None, steps: int = 400, batch: int = 64,
-          rate: float = 0.01, seed: int = 1) -> LanguageModel:
-    """A model fitted to ``texts`` (subword ids) with Adam.  Without texts it knows only the classes."""
+          rate: float = 0.01, seed: int = 1, seen: np.ndarray | None = None) -> LanguageModel:
+    """A model fitted to ``texts`` (subword ids) with Adam.  Without texts it knows only the classes.
+
+    ``seen`` tells how often each id, ends included, occurs in all text there is to
+    learn from, if ``texts`` are only a part of it."""
     shape = shape or Shape()
     rng = np.random.default_rng(seed)
-    seen = np.concatenate([*texts, [shape.end] * max(len(texts), 1)]).astype(np.int64)
-    counts = np.bincount(seen, minlength=shape.vocabulary) + 0.5
+    if seen is None:
+        own = np.concatenate([*texts, [shape.end] * max(len(texts), 1)]).astype(np.int64)
+        seen = np.bincount(own, minlength=shape.vocabulary)
+    counts = seen + 0.5
     # Classes of about equal weight, from the most frequent ids to the rarest.
     order = np.argsort(-counts, kind="stable")
     share = np.cumsum(np.sqrt(counts[order])) / np.sqrt(counts).sum()
@@ -194,18 +231,8 @@ def train(texts: list[np.ndarray], shape: Shape | None = None, steps: int = 400,
     if not texts:
         return model
     x, inside, y, counted, _ = windows(texts, shape)
-    first, second = ({n: np.zeros_like(v) for n, v in w.items()} for _ in range(2))
+    trainer = Trainer(model)
     for step in range(1, steps + 1):
         rows = rng.integers(0, len(x), batch)
-        scores, kept = forward(w, x[rows], inside[rows], shape.overlap)
-        wrong = np.exp(log_softmax(scores))
-        truth = class_of[y[rows]][..., None]
-        np.put_along_axis(wrong, truth, np.take_along_axis(wrong, truth, axis=2) - 1, axis=2)
-        wrong *= counted[rows][..., None] / np.float32(max(counted[rows].sum(), 1))
-        pace = rate * min(1, 2 - 2 * step / (steps + 1))
-        for name, slope in slopes(w, x[rows], kept, wrong).items():
-            first[name] += 0.1 * (slope - first[name])
-            second[name] += 0.01 * (slope ** 2 - second[name])
-            w[name] -= (pace * first[name] / (1 - 0.9 ** step)
-                        / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+        trainer.step(x[rows], inside[rows], y[rows], counted[rows], rate * min(1, 2 - 2 * step / (steps + 1)))
     return model

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -51,13 +52,79 @@ def word_counts(docs: DataFrame, text: str = "text", most: int = 150_000) -> Dat
     return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def id_counts(ids: DataFrame, shape: attention.Shape) -> np.ndarray:
+    """How often each subword id occurs in the texts ``ids``, whose ends count too."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shape.vocabulary, np.int64)
+        for b in batches:
+            own = np.frombuffer(b"".join(b.column(0).to_pylist()), "<u4")
+            counts += np.bincount(own, minlength=shape.vocabulary)
+            counts[shape.end] += b.num_rows
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["id", "n"])
+
+    seen = np.zeros(shape.vocabulary, np.int64)
+    for r in map_batches(ids, count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        seen[r["id"]] = r["n"]
+    return seen
+
+
+def read_all(ids: DataFrame, model: attention.LanguageModel, pace: float = 0.002, slices: int = 16) -> None:
+    """Let ``model`` learn from all texts ``ids``, each once.
+
+    Every task goes on from the same weights with its own texts.  The changes are
+    averaged, weighed by the windows read (parameter mixing; McDonald et al., 2010).
+    They are summed in ``slices`` by as many tasks, so that what reaches the driver is
+    the size of the model.
+    """
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = replace(model, weights={name: w.copy() for name, w in model.weights.items()})
+        trainer, rng, read = attention.Trainer(own), np.random.default_rng(1), 0
+        for b in batches:
+            for i in range(0, b.num_rows, 64):
+                texts = [np.frombuffer(t, "<u4") for t in b.column(0).slice(i, 64).to_pylist()]
+                read += trainer.read(texts, rng, pace)
+        if read:
+            change = np.concatenate([(own.weights[name] - w).ravel() for name, w in model.weights.items()])
+            parts = [p.tobytes() for p in np.array_split(change * np.float32(read), slices)]
+            yield pa.RecordBatch.from_pydict({"slice": range(slices), "read": [read] * slices, "change": parts})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[int, np.ndarray]] = {}
+        for b in batches:
+            for row in b.to_pylist():
+                read, change = sums.get(row["slice"], (0, np.float64(0)))
+                sums[row["slice"]] = read + row["read"], change + np.frombuffer(row["change"], "<f4")
+        for at, (read, change) in sums.items():
+            yield pa.RecordBatch.from_pydict({"slice": [at], "read": [read],
+                                              "change": [(change / read).astype("<f4").tobytes()]})
+
+    schema = "slice bigint, read bigint, change binary"
+    summed = map_batches(map_batches(ids, learn, schema).repartition(slices, "slice"), add, schema).collect()
+    if summed:
+        change, at = np.concatenate([np.frombuffer(r["change"], "<f4") for r in sorted(summed)]), 0
+        for w in model.weights.values():
+            w += change[at:at + w.size].reshape(w.shape)
+            at += w.size
+
+
 def fit_attention(docs: DataFrame, tokenizer: str, sample: int = 500, window: int = 4000, steps: int = 400,
                   key: str = "doc_id", text: str = "text") -> attention.LanguageModel:
-    """The attention model, trained on stretches of up to ``window`` characters of
-    ``sample`` documents, chosen by a hash of their ids."""
+    """The attention model, trained on all of ``docs``.
+
+    It starts from stretches of up to ``window`` characters of ``sample`` documents,
+    chosen by a hash of their ids, and then reads every document once."""
+    def start() -> Compute:
+        encoder = cached_tokenizer(tokenizer)
+        return lambda texts: [[encoder.encode(t) for t in texts]]
+
+    ids = stored(map_texts(docs, [], "ids binary", start, text), "token-ids")
     encoder = cached_tokenizer(tokenizer)
     parts = sample_stretches(docs, sample, window, key, text)
-    return attention.train([np.frombuffer(encoder.encode(p.encode()), "<u4") for p in parts], steps=steps)
+    model = attention.train([np.frombuffer(encoder.encode(p.encode()), "<u4") for p in parts], steps=steps,
+                            seen=id_counts(ids, attention.Shape()))
+    read_all(ids, model)
+    return model
 
 
 def score_texts(docs: DataFrame, learn: Column, tokenizer: str, frequent: int = 1_000_000,
