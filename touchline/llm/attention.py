@@ -29,8 +29,8 @@ class Shape:
     start: int = 49_406
     end: int = 49_407
     width: int = 16
-    hidden: int = 16
-    classes: int = 32
+    hidden: int = 32
+    classes: int = 64
     window: int = 32
     overlap: int = 8
 
