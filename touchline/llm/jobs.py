@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from touchline.llm import (
     chat_format,
+    hard_negatives,
     language_model,
+    main_text,
     mixing,
     packing,
+    phrases,
     quality_classifier,
     quality_rules,
     secret_scan,
@@ -90,3 +93,24 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_training_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged conversation that is not the beginning of a longer one, in the chat template."""
     return chat_format.chat_texts(read_table(spark, tables_dir, "conversations"))
+
+
+def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and the like."""
+    return main_text.main_texts(read_table(spark, tables_dir, "pages"), ["page_id", "url"])
+
+
+def hard_negative_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding and each of its positives.
+
+    Every seventh embedding counts as one of the next label, which makes some
+    near neighbours negatives.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, tables_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine(rows, F.col("id") % 100 == 0)
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language of the documents."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
