@@ -4,10 +4,10 @@ Only the longest windows of words are counted: each word leads one, of up to fou
 words, padded where its piece of text ends.  Counts of all shorter phrases are sums
 over windows that begin alike, which ROLLUP takes prefix by prefix.
 
-Most windows are unique, and would fill the shuffle.  A pair of words that is
-rarer than the phrases looked for cannot be inside one, so windows are also
-padded there.  Frequent pairs are marked in a bitmap of fixed size, by hash: pairs
-that share a mark by chance are counted in vain, and no phrase is missed.
+Most windows are unique, and would fill the shuffle.  A word or pair of words that
+is rarer than the phrases looked for cannot be inside one, so windows are also
+padded there.  Frequent words and pairs are marked in a bitmap of fixed size, by hash:
+those that share a mark by chance are counted in vain, and no phrase is missed.
 """
 
 from __future__ import annotations
@@ -71,10 +71,15 @@ def hashes(lang: str, words: Words) -> np.ndarray:
 
 
 def pair_hashes(of_word: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A hash of 40 bits for each pair of words."""
+    """A hash of 32 bits for each pair of words."""
     mixed = (of_word[first] * np.uint64(0x9E3779B97F4A7C15)) ^ of_word[second]
     mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(24)).astype(np.int64)
+    return (mixed >> np.uint64(32)).astype(np.int64)
+
+
+def word_hashes(of_word: np.ndarray) -> np.ndarray:
+    """A hash of 32 bits for each word."""
+    return (of_word >> np.uint64(32)).astype(np.int64)
 
 
 def pairs_of(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,16 +93,17 @@ def unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashes of neighbouring words with their counts."""
+    """The hashes of words, and of pairs of neighbouring ones, with their counts."""
     for lang, words, numbers in spans(batches):
-        packed, counts = pairs_of(numbers)
-        found = pair_hashes(hashes(lang, words), *unpack(packed))
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], names=["pair", "n"])
+        of_word = hashes(lang, words)
+        single, (packed, counts) = np.bincount(numbers, minlength=len(words)), pairs_of(numbers)
+        found = np.append(word_hashes(of_word)[1:], pair_hashes(of_word, *unpack(packed)))
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.append(single[1:], counts))], names=["pair", "n"])
 
 
 def windows_of(numbers: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct windows, a row each, with their counts.  ``joined`` tells for each place whether
-    a phrase may go on to the next one; windows are padded with 0 where it may not."""
+    a phrase may go on to the next one; windows are padded with 0 where it may not, or where a piece ends."""
     columns = [numbers[:-LONGEST]]
     for i in range(1, LONGEST):
         columns.append(np.where((columns[-1] > 0) & joined[i - 1:i - 1 + len(columns[0])],
@@ -112,8 +118,8 @@ def windows_of(numbers: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def ngram_counts(docs: DataFrame, least: int, lang: str = "lang", text: str = "text") -> DataFrame:
-    """``lang``, ``size``, ``phrase`` and ``n``: how often each phrase of 2 to 4 words that occurs at
-    least ``least`` times, and each single word, occurs.  ``size`` 0 counts all words of the language."""
+    """``lang``, ``size``, ``phrase`` and ``n``: how often each phrase of 1 to 4 words occurs, if it does so
+    at least ``least`` times.  ``size`` 0 counts all words of the language."""
     source = docs.select(F.coalesce(col(lang).cast("string"), F.lit("und")).alias("lang"), col(text).cast("binary"))
     slot = F.pmod(F.col("pair"), F.lit(1 << MARK_BITS))
     frequent = (map_batches(source, count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -125,15 +131,23 @@ def ngram_counts(docs: DataFrame, least: int, lang: str = "lang", text: str = "t
         bits[page["page"] * PAGE // 8:][:PAGE // 8] = np.frombuffer(page["bits"], np.uint8)
     marks = docs.sparkSession.sparkContext.broadcast(bits)
 
+    def marked(found: np.ndarray) -> np.ndarray:
+        at = found % (1 << MARK_BITS)
+        return (marks.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
+
     def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, numbers in spans(batches):
+            of_word = hashes(lang, words)
             packed, _ = pairs_of(numbers)
-            at = pair_hashes(hashes(lang, words), *unpack(packed)) % (1 << MARK_BITS)
-            packed = packed[(marks.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0]
+            packed = packed[marked(pair_hashes(of_word, *unpack(packed)))]
             own = (numbers[:-1].astype(np.uint64) << np.uint64(32)) | numbers[1:]
             place = np.minimum(np.searchsorted(packed, own), max(len(packed) - 1, 0))
             joined = packed[place] == own if len(packed) else np.zeros(len(own), bool)
             windows, counts = windows_of(numbers, joined)
+            # Windows of a rare word count for the language only, so they are one.
+            lone = (windows[:, 1] == 0) & ~marked(word_hashes(of_word))[windows[:, 0]]
+            windows = np.concatenate([windows[~lone], np.zeros((1, LONGEST), np.uint64)])
+            counts = np.append(counts[~lone], counts[lone].sum())
             texts = pa.array([None, *list(words)[1:]], pa.binary())
             columns = [texts.take(pa.array(column)).cast(pa.string()) for column in windows.T]
             for start in range(0, len(counts), 100_000):
@@ -145,10 +159,9 @@ def ngram_counts(docs: DataFrame, least: int, lang: str = "lang", text: str = "t
     windows = map_batches(source, count_windows, f"lang string, {', '.join(f'{w} string' for w in lead)}, n bigint")
     # A padded window has no phrase longer than its words: the sums of longer prefixes repeat shorter ones.
     rolled = windows.rollup("lang", *lead).agg(F.sum("n").alias("n"), F.grouping_id().alias("rolled"))
-    size = LONGEST - F.length(F.regexp_replace(F.bin("rolled"), "0", ""))
-    return (rolled.withColumn("size", size.cast("int")).where("size >= 0")
-            .where(F.size(F.array_compact(F.array(*lead))) == F.col("size"))
-            .where((F.col("size") < 2) | (F.col("n") >= least))
+    words = sum((F.col(w).isNotNull().cast("int") for w in lead), F.lit(0))
+    return (rolled.withColumn("size", LONGEST - F.bit_count("rolled")).where(F.col("size") == words)
+            .where((F.col("size") == 0) | (F.col("n") >= least))
             .select("lang", "size", F.concat_ws(" ", *lead).alias("phrase"), "n"))
 
 
