@@ -4,10 +4,10 @@ Only the longest windows of words are counted: each word leads one, of up to fou
 words, padded where its piece of text ends.  Counts of all shorter phrases are sums
 over windows that begin alike, which ROLLUP takes prefix by prefix.
 
-Most windows are unique, and would fill the shuffle.  A word or pair of words that
-is rarer than the phrases looked for cannot be inside one, so windows are also
-padded there.  Frequent words and pairs are marked in a bitmap of fixed size, by hash:
-those that share a mark by chance are counted in vain, and no phrase is missed.
+Most windows are unique, and would fill the shuffle.  A word, or two or three words in
+a row, that are rarer than the phrases looked for cannot be inside one, so windows are
+also padded there.  Frequent ones are marked in bitmaps of fixed size, by hash: those
+that share a mark by chance are counted in vain, and no phrase is missed.
 """
 
 from __future__ import annotations
@@ -70,82 +70,123 @@ def hashes(lang: str, words: Words) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))
 
 
-def pair_hashes(of_word: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A hash of 32 bits for each pair of words."""
-    mixed = (of_word[first] * np.uint64(0x9E3779B97F4A7C15)) ^ of_word[second]
-    mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(32)).astype(np.int64)
+def mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash for each pair of hashes."""
+    found = (first * np.uint64(0x9E3779B97F4A7C15)) ^ second
+    found = (found ^ (found >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return found ^ (found >> np.uint64(32))
 
 
-def word_hashes(of_word: np.ndarray) -> np.ndarray:
-    """A hash of 32 bits for each word."""
-    return (of_word >> np.uint64(32)).astype(np.int64)
+def short(found: np.ndarray) -> np.ndarray:
+    """The upper 32 bits of hashes, under which they are counted."""
+    return (found >> np.uint64(32)).astype(np.int64)
 
 
-def pairs_of(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of neighbouring words, packed into 64 bits, and their counts."""
-    packed = (numbers[:-1].astype(np.uint64) << np.uint64(32)) | numbers[1:]
-    return np.unique(packed[(numbers[:-1] > 0) & (numbers[1:] > 0)], return_counts=True)
+def packed(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    return (upper.astype(np.uint64) << np.uint64(32)) | lower.astype(np.uint64)
 
 
 def unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return packed >> np.uint64(32), packed & np.uint64(0xFFFFFFFF)
 
 
+def marked(marks: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Whether each hash has its bit set."""
+    at = short(found) % (8 * len(marks))
+    return (marks[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
+
+
+def counts_of(found: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(short(found)), pa.array(counts)], names=["hash", "n"])
+
+
+def pairs_of(numbers: np.ndarray, of_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of neighbouring words, packed into 64 bits, their counts and hashes."""
+    pairs, counts = np.unique(packed(numbers[:-1], numbers[1:])[(numbers[:-1] > 0) & (numbers[1:] > 0)],
+                              return_counts=True)
+    first, second = unpack(pairs)
+    return pairs, counts, mixed(of_word[first], of_word[second])
+
+
+def places(own: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value is in the sorted ``known``, and whether it is there at all."""
+    if not len(known):
+        return np.zeros(len(own), np.int64), np.zeros(len(own), bool)
+    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    return at, known[at] == own
+
+
+def triples_of(numbers: np.ndarray, of_word: np.ndarray, marks: np.ndarray):
+    """Where a frequent pair begins, the triple of words at each place, and of the distinct
+    triples made of two such pairs: the triples, their counts and hashes."""
+    pairs, _, hashed = pairs_of(numbers, of_word)
+    frequent = marked(marks, hashed)
+    pairs, hashed = pairs[frequent], hashed[frequent]
+    at, joined = places(packed(numbers[:-1], numbers[1:]), pairs)
+    own = packed(at[:-1], numbers[2:])
+    triples, counts = np.unique(own[joined[:-1] & joined[1:]], return_counts=True)
+    pair, third = unpack(triples)
+    return joined, own, triples, counts, mixed(hashed[pair], of_word[third]) if len(triples) else triples
+
+
 def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hashes of words, and of pairs of neighbouring ones, with their counts."""
     for lang, words, numbers in spans(batches):
         of_word = hashes(lang, words)
-        single, (packed, counts) = np.bincount(numbers, minlength=len(words)), pairs_of(numbers)
-        found = np.append(word_hashes(of_word)[1:], pair_hashes(of_word, *unpack(packed)))
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.append(single[1:], counts))], names=["pair", "n"])
-
-
-def windows_of(numbers: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct windows, a row each, with their counts.  ``joined`` tells for each place whether
-    a phrase may go on to the next one; windows are padded with 0 where it may not, or where a piece ends."""
-    columns = [numbers[:-LONGEST]]
-    for i in range(1, LONGEST):
-        columns.append(np.where((columns[-1] > 0) & joined[i - 1:i - 1 + len(columns[0])],
-                                numbers[i:i - LONGEST], 0))
+        _, counts, hashed = pairs_of(numbers, of_word)
+        single = np.bincount(numbers, minlength=len(words))
+        yield counts_of(np.append(of_word[1:], hashed), np.append(single[1:], counts))
+
+
+def windows_of(numbers: np.ndarray, joined: np.ndarray, tripled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct windows, a row each, with their counts, padded with 0 where a piece or a frequent
+    phrase ends: ``joined`` and ``tripled`` tell where two and three frequent words begin."""
+    size = len(numbers) - LONGEST
+    columns = [numbers[:size], np.where(joined[:size], numbers[1:size + 1], 0)]
+    for i in range(2, LONGEST):
+        columns.append(np.where((columns[-1] > 0) & tripled[i - 2:i - 2 + size], numbers[i:i + size], 0))
     lead = columns[0] > 0
-    halves = [(a[lead].astype(np.uint64) << np.uint64(32)) | b[lead] for a, b in (columns[:2], columns[2:])]
+    halves = [packed(a[lead], b[lead]) for a, b in (columns[:2], columns[2:])]
     (first, at_first), (second, at_second) = (np.unique(h, return_inverse=True) for h in halves)
-    both, counts = np.unique((at_first.astype(np.uint64) << np.uint64(32)) | at_second.astype(np.uint64),
-                             return_counts=True)
+    both, counts = np.unique(packed(at_first, at_second), return_counts=True)
     first_at, second_at = unpack(both)
     return np.stack([*unpack(first[first_at]), *unpack(second[second_at])], axis=1), counts
 
 
+def frequent_marks(counts: DataFrame, least: int) -> np.ndarray:
+    """A bitmap of 2^MARK_BITS bits with those set whose ``hash`` is counted ``least`` times or more."""
+    slots = counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(
+        F.pmod("hash", F.lit(1 << MARK_BITS)).alias("slot"))
+    pages = slots.groupBy(F.floor(F.col("slot") / PAGE).alias("page")).agg(
+        F.expr(f"bitmap_construct_agg(slot % {PAGE})").alias("bits"))
+    marks = np.zeros((1 << MARK_BITS) // 8, np.uint8)
+    for page in pages.toLocalIterator():
+        marks[page["page"] * PAGE // 8:][:PAGE // 8] = np.frombuffer(page["bits"], np.uint8)
+    return marks
+
+
 def ngram_counts(docs: DataFrame, least: int, lang: str = "lang", text: str = "text") -> DataFrame:
     """``lang``, ``size``, ``phrase`` and ``n``: how often each phrase of 1 to 4 words occurs, if it does so
     at least ``least`` times.  ``size`` 0 counts all words of the language."""
     source = docs.select(F.coalesce(col(lang).cast("string"), F.lit("und")).alias("lang"), col(text).cast("binary"))
-    slot = F.pmod(F.col("pair"), F.lit(1 << MARK_BITS))
-    frequent = (map_batches(source, count_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= least).select(slot.alias("slot")))
-    pages = frequent.groupBy(F.floor(F.col("slot") / PAGE).alias("page")).agg(
-        F.expr(f"bitmap_construct_agg(slot % {PAGE})").alias("bits"))
-    bits = np.zeros((1 << MARK_BITS) // 8, np.uint8)
-    for page in pages.toLocalIterator():
-        bits[page["page"] * PAGE // 8:][:PAGE // 8] = np.frombuffer(page["bits"], np.uint8)
-    marks = docs.sparkSession.sparkContext.broadcast(bits)
+    context = docs.sparkSession.sparkContext
+    pairs = context.broadcast(frequent_marks(map_batches(source, count_pairs, "hash bigint, n bigint"), least))
+
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, numbers in spans(batches):
+            *_, counts, hashed = triples_of(numbers, hashes(lang, words), pairs.value)
+            yield counts_of(hashed, counts)
 
-    def marked(found: np.ndarray) -> np.ndarray:
-        at = found % (1 << MARK_BITS)
-        return (marks.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
+    triples = context.broadcast(frequent_marks(map_batches(source, count_triples, "hash bigint, n bigint"), least))
 
     def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, numbers in spans(batches):
             of_word = hashes(lang, words)
-            packed, _ = pairs_of(numbers)
-            packed = packed[marked(pair_hashes(of_word, *unpack(packed)))]
-            own = (numbers[:-1].astype(np.uint64) << np.uint64(32)) | numbers[1:]
-            place = np.minimum(np.searchsorted(packed, own), max(len(packed) - 1, 0))
-            joined = packed[place] == own if len(packed) else np.zeros(len(own), bool)
-            windows, counts = windows_of(numbers, joined)
+            joined, own, known, _, hashed = triples_of(numbers, of_word, pairs.value)
+            tripled = places(own, known[marked(triples.value, hashed)])[1] & joined[:-1] & joined[1:]
+            windows, counts = windows_of(numbers, joined, tripled)
             # Windows of a rare word count for the language only, so they are one.
-            lone = (windows[:, 1] == 0) & ~marked(word_hashes(of_word))[windows[:, 0]]
+            lone = (windows[:, 1] == 0) & ~marked(pairs.value, of_word)[windows[:, 0]]
             windows = np.concatenate([windows[~lone], np.zeros((1, LONGEST), np.uint64)])
             counts = np.append(counts[~lone], counts[lone].sum())
             texts = pa.array([None, *list(words)[1:]], pa.binary())
