@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import json
 import os
+import random
 
 import pytest
 
@@ -39,6 +42,43 @@ def test_csv_columns_bind_by_header_name(spark, scratch):
     assert "PSH" not in values[0] and values[1]["PSH"] == 2.5
 
 
+@pytest.mark.parametrize("header, cells", [("HomeTeam,AwayTeam,FTHG,,", "A,B,2,,"), ("HomeTeam,AwayTeam,FTHG,fthg", "A,B,2,3"),
+                                           ("\ufeffHomeTeam,AwayTeam,FTHG,FTHG", "A,B,2,3"), ('"HomeTeam",x,AwayTeam,FTHG', "A,,B,2,5,6")])
+def test_csv_headers_with_empty_and_repeated_names(spark, scratch, header, cells):
+    with open(f"{scratch}/a.csv", "w", encoding="utf-8") as f:
+        f.write(f"{header}\r\n{cells}\r\n\r\n{cells}")
+    rows = read_match_csv(spark, scratch).select("HomeTeam", "AwayTeam", "FTHG", "Div", "record_no", "first_line").collect()
+    assert sorted(map(tuple, rows)) == [("A", "B", "2", None, 1, 2), ("A", "B", "2", None, 2, 4)]
+
+
+def test_one_large_csv_file_is_read_by_many_tasks(spark, scratch):
+    """Whatever the size of its blocks, a file gives the records and places that one reader finds."""
+    rng = random.Random(4)
+    cells = ["", "a", "\n", "\n\n\n", 'say ""x""', ",", "\nlong " * 40, '""', "é\r\nö"]
+    text = "HomeTeam,Notes,AwayTeam\n" + "".join(
+        f'T{i},"{"".join(rng.choices(cells, k=3))}",U{i}\n' + "\n" * rng.choice([0, 0, 0, 2]) for i in range(300))
+    with open(f"{scratch}/a.csv", "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    expected, line = [], 1
+    for record in csv.reader(io.StringIO(text, newline="")):
+        size = 1 + sum(cell.count("\n") for cell in record)
+        if record and record[0] != "HomeTeam":
+            expected.append((record[0], record[2], len(expected) + 1, line))
+        line += size
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for size in (10 ** 9, 5000, 700):
+            for name in before:
+                spark.conf.set(name, str(size))
+            found = read_match_csv(spark, scratch)
+            assert size > 10 ** 6 or found.rdd.getNumPartitions() > 5
+            assert sorted(map(tuple, found.select("HomeTeam", "AwayTeam", "record_no", "first_line").collect()),
+                          key=lambda r: r[2]) == expected
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_missing_csv_path_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         read_match_csv(spark, f"{scratch}/nothing")

@@ -9,8 +9,10 @@ since its executors share the machine.
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Applications whose Python workers already have this library.
+_shipped: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the Python workers of the session, once per application."""
+    sc, package = spark.sparkContext, Path(__file__).parent
+    if sc.applicationId not in _shipped and package.is_dir():
+        archive = Path(tempfile.mkdtemp(prefix="touchline-")) / package.name
+        sc.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
+    _shipped.add(sc.applicationId)
+
+
 def build_session(master: str | None = None, app_name: str = "touchline",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings (plus ``conf``)."""

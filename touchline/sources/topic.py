@@ -23,7 +23,8 @@ DEFAULT_TOPIC = "match-feed"
 DEFAULT_PARTITIONS = 6
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True if there is a single file at ``path``, not a folder."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile()
@@ -148,7 +149,7 @@ def subscribe_file(spark: SparkSession, path: str, schema, max_files: int | None
 
 
 def _load(spark: SparkSession, reader, path: str) -> DataFrame:
-    if _is_file(spark, path):
+    if is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
