@@ -7,10 +7,7 @@ is how words and case are defined here.
 
 from __future__ import annotations
 
-import shutil
-import tempfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from touchline.session import work_dir
+from touchline.session import ship_library, work_dir
 from touchline.sources.tables import write_table
 
 TEXT = "__text"
@@ -26,9 +23,6 @@ TEXT = "__text"
 # Texts that a task turns into Python objects at once.
 SLICE = 500
 
-# Applications whose Python workers already have this library.
-_shipped: set[str] = set()
-
 # Turns the texts of a batch into the values of the added columns, column by column.
 Compute = Callable[[list[bytes | None]], list]
 
@@ -43,15 +37,6 @@ def fold_of(id_column: Column, folds: int) -> Column:
     return F.pmod(F.crc32(id_column.cast("string")), F.lit(folds))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the Python workers of the session, once per application."""
-    sc, package = spark.sparkContext, Path(__file__).parents[1]
-    if sc.applicationId not in _shipped and package.is_dir():
-        archive = Path(tempfile.mkdtemp(prefix="touchline-")) / package.name
-        sc.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
-    _shipped.add(sc.applicationId)
-
-
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: StructType | str) -> DataFrame:
     """``df`` with ``run`` applied to the Arrow batches of each partition."""
