@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.texts import col, stored
+from touchline.llm.texts import FILE, ROW, col, repeated, stored, with_places
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = "#*$%&|<>!"
@@ -61,11 +61,14 @@ def targets(sources: DataFrame, most: float) -> DataFrame:
 
 
 def sizes(docs: DataFrame, weight: Column, key: str = "doc_id", source: str = "source",
-          text: str = "text", seed: int = 11) -> DataFrame:
-    """One slim row per document: id, source, words, and its place in the sampling order."""
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), col(key)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+          text: str = "text", seed: int = 11, row: Column | None = None) -> DataFrame:
+    """One slim row per document: id, source, words, its place in the sampling order, and ``row``, which
+    tells rows apart that share a key.  Rows without one are drawn by their text and ``row``."""
+    row = F.monotonically_increasing_id() if row is None else row
+    drawn = F.when(col(key).isNull(), F.xxhash64(F.lit(seed), col(text), row)).otherwise(F.xxhash64(F.lit(seed), col(key)))
+    uniform = (F.pmod(drawn, F.lit(1 << 52)) + 0.5) / float(1 << 52)
     return docs.select(col(key).alias("id"), col(source).alias("source"), word_count(col(text)).alias("size"),
-                       (-F.log(uniform) / weight).alias("draw"), F.monotonically_increasing_id().alias("row"))
+                       (-F.log(uniform) / weight).alias("draw"), row.alias("row"))
 
 
 def mix(sized: DataFrame, wanted: DataFrame, range_rows: int = 5_000) -> DataFrame:
@@ -112,19 +115,23 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: f
     source like any other; NULL and empty texts have size 0 and are taken 0
     times; repeated rows are drawn one by one.
     """
-    sized = stored(sizes(docs, symbol_weight(col(text)), key, source, text), "document-sizes")
+    return mix_sized(sizes(docs, symbol_weight(col(text)), key, source, text), weights, most)
+
+
+def mix_sized(rows: DataFrame, weights: tuple[int, ...], most: float) -> DataFrame:
+    """The mix of the documents behind ``rows`` (from ``sizes``)."""
+    sized = stored(rows, "document-sizes")
     totals = sized.groupBy("source").agg(F.count(F.lit(1)).alias("docs"), F.sum("size").alias("words"))
     return mix(sized, stored(targets(repeating_weights(totals, weights), most), "mix-targets"))
 
 
 def mixed_copies(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
-                 weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
+                 weights: tuple[int, ...] = (5, 2, 1), most: float = 3.0) -> DataFrame:
     """``docs`` as the mix takes them: each row as often as its words are taken,
-    rounded to whole documents, so that no text is cut.  Rows that share a key
-    count as one document."""
-    taken = mix_documents(docs, weights, key=key, source=source, text=text).groupBy("id").agg(
-        F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("__copies"))
-    found = docs.join(taken.where("__copies > 0").withColumnRenamed("id", "__id"),
-                      col(key).eqNullSafe(F.col("__id")))
-    repeated = found.withColumn("__copies", F.explode(F.array_repeat(F.lit(0), F.col("__copies"))))
-    return repeated.select(*map(col, docs.columns))
+    rounded to whole documents, so that no text is cut.  Rows count one by one,
+    whether they share a key or have none.  An empty table gives an empty one;
+    other columns stay as they are."""
+    rows = with_places(docs)
+    taken = mix_sized(sizes(rows, symbol_weight(col(text)), key, source, text, row=F.struct(FILE, ROW)), weights, most)
+    copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    return repeated(rows, taken.select("row.*", copies.alias("copies")).where("copies > 0"))

@@ -22,6 +22,7 @@ Span = tuple[int, int, str]  # start and end in code points, and kind
 
 KINDS = ("assign", "access", "hex", "tagged")
 REPLACEMENT = "[secret]"
+CLEAN = "__clean_text"  # no column of a table
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 # An assignment to a name that tells of a secret; letters of the name in either case.
@@ -291,5 +292,5 @@ def redact(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
             return "".join(out) + whole[at:]
         return lambda texts: [[clean(t) for t in texts]]
     names = docs.columns
-    cleaned = map_texts(docs, [c for c in names if c != text], "clean_text string", start, text)
-    return cleaned.select(*[col("clean_text").alias(c) if c == text else col(c) for c in names])
+    cleaned = map_texts(docs, [c for c in names if c != text], f"{CLEAN} string", start, text)
+    return cleaned.select(*[col(CLEAN).alias(c) if c == text else col(c) for c in names])

@@ -24,11 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
-from touchline.llm.texts import Compute, col, map_batches, map_texts, stored
+from touchline.llm.texts import FILE, ROW, Compute, col, map_batches, map_texts, repeated, stored, with_places
 
 SEED = 42
 BITS = 64
-ROW = "__row"
 CHUNK = 1 << 15  # shingles whose bits are unpacked at once
 # Masks that keep every other field of 1, 2 and 4 bits.
 FIELDS = {1: 0x5555555555555555, 2: 0x3333333333333333, 4: 0x0F0F0F0F0F0F0F0F}
@@ -184,12 +183,13 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2,
                             key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near duplicates, the one with the smallest key.
 
-    Rows are told apart by a number stored with them, so keys may be NULL or
-    shared by different texts.  A row with a NULL key stays only if its group has no other.
+    Rows are told apart by where they are stored, so keys may be NULL or shared by
+    different texts.  A row with a NULL key stays only if its group has no other.
+    An empty table gives an empty one; other columns stay as they are.
     """
-    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
-    prints = stored(with_fingerprints(rows, [key, ROW], shingle, text), "fingerprints")
-    first = F.min(F.struct(col(key).isNull().alias("unnamed"), col(key).alias("key"), F.col(ROW).alias("row")))
+    rows = with_places(docs)
+    prints = stored(with_fingerprints(rows, [key, FILE, ROW], shingle, text), "fingerprints")
+    first = F.min(F.struct(col(key).isNull().alias("unnamed"), col(key).alias("key"), F.col(FILE), F.col(ROW)))
     nodes = linked_fingerprints(prints, first, radius, most_in_tile)
-    kept = nodes.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.row").alias(ROW))
-    return rows.join(kept, ROW, "left_semi").select(*map(col, docs.columns))
+    kept = nodes.groupBy("root").agg(F.min("first").alias("first"))
+    return repeated(rows, kept.select(F.col("first")[FILE].alias(FILE), F.col("first")[ROW].alias(ROW), F.lit(1).alias("copies")))

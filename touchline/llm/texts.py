@@ -20,6 +20,11 @@ from touchline.sources.tables import write_table
 
 TEXT = "__text"
 
+# Where a row is stored: its file and its number in it.  Numbers are looked up by pages.
+FILE, ROW = "__file", "__row"
+PAGE_ROWS = 4096
+MOST_SENT = 25_000_000
+
 # Texts that a task turns into Python objects at once.
 SLICE = 500
 
@@ -76,6 +81,41 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return write_table(df, work_dir(df.sparkSession, label))
 
 
+def with_places(docs: DataFrame) -> DataFrame:
+    """``docs`` with where each row is stored: FILE and ROW.
+
+    Rows read straight from Parquet files have a place already; others are stored first.
+    """
+    node = docs._jdf.queryExecution().analyzed()
+    while node.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        node = node.children().head()
+    if not (node.nodeName() == "LogicalRelation" and "Relation" in node.toString() and "parquet" in node.toString()):
+        docs = stored(docs, "placed-documents")
+    place = docs.metadataColumn("_metadata")
+    return docs.select(*map(col, docs.columns), place["file_path"].alias(FILE), place["row_index"].alias(ROW))
+
+
+def repeated(placed: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows of ``placed`` (from ``with_places``), each as often as ``copies`` (FILE, ROW, ``copies``) says;
+    without the places, and without rows that it does not name.
+
+    Rows are found again where they are read, by a compact table of the places, so no text is
+    shuffled while that table has at most MOST_SENT places (100 MB); with more, Spark chooses the join.
+    """
+    within, page = (F.col(ROW) % PAGE_ROWS).cast("smallint"), F.floor(F.col(ROW) / PAGE_ROWS).alias("__page")
+    pages = stored(copies.groupBy(F.col(FILE).alias("__in"), page).agg(F.map_from_entries(F.collect_list(
+        F.struct(within, F.col("copies").cast("smallint")))).alias("__copies")), "row-places")
+    named = pages.agg(F.sum(F.size("__copies"))).first()[0] or 0
+    rows = placed.select("*", page.alias("__own_page")).join(
+        F.broadcast(pages) if named <= MOST_SENT else pages,
+        (F.col(FILE) == F.col("__in")) & (F.col("__own_page") == F.col("__page")))
+    times = F.coalesce(F.try_element_at("__copies", within), F.lit(0).cast("smallint"))
+    names = [c for c in placed.columns if c not in (FILE, ROW)]
+    rows = rows.select(*map(col, names), times.alias("__times")).where(F.col("__times") > 0)
+    again = F.explode(F.array_repeat(F.lit(0), F.col("__times").cast("int")))
+    return rows.select(*map(col, names), again.alias("__copy")).select(*map(col, names))
+
+
 def hashed_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
     """``size`` of ``rows``, chosen by a hash of ``key``, or all if there are fewer.
 
