@@ -17,8 +17,10 @@ from touchline.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    judged = quality_rules.judge(docs, docs.columns, with_stats=False)
-    return judged.where("kept").select(*map(col, docs.columns))
+    numbered = {name: f"column{i}" for i, name in enumerate(docs.columns)}  # no clash with the verdict's names
+    rows = docs.select(*[col(name).alias(number) for name, number in numbered.items()])
+    judged = quality_rules.judge(rows, rows.columns, text=numbered["text"], with_stats=False)
+    return judged.where("kept").select(*[col(number).alias(name) for name, number in numbered.items()])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
