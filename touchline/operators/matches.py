@@ -27,6 +27,7 @@ from touchline.schema import (
     MATCH_COLUMNS,
     ODDS_FIELDS,
     STORED_COLUMNS,
+    TEXT_COLUMNS,
     TEXT_FIELDS,
     WIRE_FIELDS,
 )
@@ -96,6 +97,21 @@ def encode_messages(matches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     )
 
 
+def unsent_matches(cleaned: DataFrame, decoded: DataFrame, place: tuple[str, ...]) -> DataFrame:
+    """The rows of ``cleaned`` matches that no ``decoded`` message equals in all 26 fields, each once,
+    at its first ``place``.
+
+    NULL numbers equal each other and absent text equals "".  Both sides are grouped
+    together, so a match that is sent or listed any number of times is one row early on.
+    """
+    fields = [F.coalesce(F.col(c), F.lit("")).alias(c) if c in TEXT_COLUMNS else F.col(f"`{c}`") for c in MATCH_COLUMNS]
+    listed = cleaned.select(*fields, F.struct(*place).alias("place"), F.lit(0).alias("sent"))
+    held = decoded.select(*fields, F.lit(None).cast(listed.schema["place"].dataType).alias("place"), F.lit(1).alias("sent"))
+    found = listed.union(held).groupBy(*[F.col(f"`{c}`") for c in MATCH_COLUMNS]).agg(
+        F.min("place").alias("place"), F.max("sent").alias("sent"))
+    return found.where("sent = 0").select("place.*", *[F.col(f"`{c}`") for c in MATCH_COLUMNS])
+
+
 # Text that starts with "{" and ends with "}" (white space aside): the shape
 # of one JSON object with nothing after it.
 OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
