@@ -67,6 +67,27 @@ def paginate_matches(docs: DataFrame, n: int = 10000, size: int = 100, page: int
     return latest_matches(docs, last).where(F.col("rank") > first).select(*cols)
 
 
+def next_page(docs: DataFrame, after: Mapping[str, Any] | None = None, size: int = 100) -> DataFrame:
+    """The ``size`` newest documents after the row ``after``, the last one of the page before (None: the first page).
+
+    Pages follow from the last row seen and not from a row count, so a deep page costs what
+    the first one does: rows up to ``after`` are filtered out, and only ``size`` rows per task are sorted.
+    Documents that arrive meanwhile neither repeat nor move a row on later pages.
+    """
+    names = ["day", "div", "match_id", "doc_id"]
+    rows = docs.select(parse_match_date("date").alias("day"), *DOCUMENT_COLUMNS)
+    order = [F.col("day").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in names[1:]]]
+    if after is not None:
+        seen = {"day": parse_match_date(F.lit(after["date"])), **{c: F.lit(after[c]).cast("string") for c in names[1:]}}
+        later, same = F.lit(False), F.lit(True)
+        for c in names:
+            beyond = F.col(c) < seen[c] if c == "day" else F.col(c) > seen[c]
+            later = later | (same & seen[c].isNotNull() & F.coalesce(beyond, F.lit(True)))  # NULL comes last
+            same = same & F.col(c).eqNullSafe(seen[c])
+        rows = rows.where(later)
+    return rows.orderBy(*order).limit(size).select(*DOCUMENT_COLUMNS)
+
+
 def page_summary(docs: DataFrame, n: int = 10000, size: int = 100, page: int = 1) -> DataFrame:
     """Stored total, rows fetched, whether the cap cut anything, page count and rows shown."""
     total = docs.agg(F.count(F.lit(1)).alias("total"))
