@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 import numpy as np
@@ -67,3 +68,18 @@ def test_other_columns_survive_redaction(spark):
     found = secret_scan.redact(docs, secret_scan.fit_tagger(docs)).orderBy("doc_id").collect()
     assert "hunter2" not in found[0]["text"] and found[1]["text"] is None
     assert [(r["kept"], r["clean_text"]) for r in found] == [("k", "c")] * 2
+
+
+def test_checksum_lists_take_time_in_proportion(monkeypatch):
+    """Tagged spans between and over many pattern spans; the checksums are made up for this test."""
+    lines = [f"{i:032x}  file{i}.txt" for i in range(100_000)]
+    text = "\n".join(lines)
+    at = [(i * (len(lines[0]) + 1), i * (len(lines[0]) + 1) + 33 + i % 2, "tagged") for i in (5, 50)] + [(34, 38, "tagged")]
+    monkeypatch.setattr(secret_scan, "tagged_spans", lambda raw, text, tagger: [(m, m + 3, "tagged") for m in range(0, len(text), 40)] + at)
+    start = time.process_time()
+    base, spans = secret_scan.secret_spans(text.encode(), None)
+    assert time.process_time() - start < 20 and len(base) == 100_000
+    assert (34, 38, "tagged") in spans and not set(at[:2]) & set(spans)
+    few = [s for s in spans if s[2] == "tagged" and s[0] < 4000]
+    assert few == sorted({t for t in [(m, m + 3, "tagged") for m in range(0, 4000, 40)] + [at[2]]
+                          if all(t[1] <= b[0] or b[1] <= t[0] for b in base[:200])})

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -170,8 +172,12 @@ def secret_spans(raw: bytes, tagger: Tagger) -> tuple[list[Span], list[Span]]:
     """The pattern spans, and all spans: those and the tagged ones that overlap none of them."""
     text = raw.decode("utf-8", "replace")
     base = pattern_spans(text)
-    more = [t for t in tagged_spans(raw, text, tagger) if all(t[1] <= b[0] or b[1] <= t[0] for b in base)]
-    return base, in_order(base + more)
+    starts, reach = [b[0] for b in base], list(accumulate((b[1] for b in base), max))
+
+    def apart(t: Span) -> bool:
+        before = bisect_left(starts, t[1])  # pattern spans that begin before t ends
+        return not before or reach[before - 1] <= t[0]
+    return base, in_order(base + [t for t in tagged_spans(raw, text, tagger) if apart(t)])
 
 
 def example(words: list[str], rng: random.Random) -> tuple[list[str], list[int]]:
@@ -211,16 +217,16 @@ def train(texts: list[str], examples: int = 1500, length: int = 14, steps: int =
     so the forward and backward sums run over all of them at once.
     """
     rng = random.Random(seed)
-    pool = [words for t in texts if len(words := WORD.findall(t)) >= length] or [["text"] * length]
+    pool = [(words, file_feature(t.encode("utf-8", "replace"), len(words))) for t in texts
+            if len(words := WORD.findall(t)) >= length] or [(["text"] * length, file_feature(b"text", 1))]
     index: dict[str, int] = {}
     feats, gold = [], []
     for _ in range(examples):
-        source = rng.choice(pool)
+        source, file = rng.choice(pool)
         start = rng.randint(0, len(source) - length)
         words, tags = example(source[start:start + length], rng)
         words = (words + ["."] * length)[:length]
         tags = (tags + [OUTSIDE] * length)[:length]
-        file = f"file={rng.randint(0, 3)}"
         both = [features(w) for w in look(" ".join(words).encode())]
         for i in range(length):
             names = [*both[i][0], file]
