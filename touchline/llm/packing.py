@@ -3,11 +3,12 @@
 The lengths of all pieces form a histogram with at most ``capacity`` bars, so
 the plan is made for lengths, not for pieces, and costs the same for any size
 of corpus.  A configuration is one way to fill a sequence.  The linear program
-that covers the histogram with the fewest configurations is solved by
-multiplicative weights: in each round a knapsack dynamic program finds the
-configuration worth most, and the lengths it covers lose worth (Plotkin,
-Shmoys and Tardos, 1995).  The pieces left over are packed best-fit, largest
-first: into the gaps of those sequences, then into new ones.
+that covers the histogram with the fewest configurations is solved over
+classes of similar lengths by multiplicative weights: in each round a knapsack
+dynamic program finds the configuration worth most, and the classes it covers
+lose worth (Plotkin, Shmoys and Tardos, 1995).  The solution is rounded to
+whole sequences of real lengths.  The pieces left over are packed best-fit,
+largest first: into the gaps of those sequences, then into new ones.
 
 Spark then numbers the pieces of each length and looks their places up.
 """
@@ -61,30 +62,78 @@ def best_fill(lengths: np.ndarray, worth: np.ndarray, most: np.ndarray, capacity
     return found
 
 
-def configurations(demand: np.ndarray, rounds: int, rate: float, columns: int = 48,
-                   rest: float = 0.2, seed: int = 5) -> tuple[list[Pattern], np.ndarray]:
-    """An approximate solution of the covering program in whole numbers: configurations with
-    how often each is used, and the histogram of the pieces that they leave.
+def length_classes(demand: np.ndarray, most: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths in use, in up to ``most`` classes of neighbours with about equally many tokens:
+    the smallest and the largest length of each class."""
+    lengths = np.flatnonzero(demand)
+    tokens = (demand[lengths] * lengths).astype(float)
+    group = ((np.cumsum(tokens) - tokens / 2) / tokens.sum() * most).astype(int)
+    last = np.flatnonzero(np.r_[np.diff(group) > 0, True])
+    return lengths[np.r_[0, last[:-1] + 1]], lengths[last]
 
-    Every round prices ``columns`` lengths, drawn by the tokens that they
-    still have to cover, with as many pieces of each as fit (partial pricing).
-    The last ``rest`` of the tokens are left to fill the gaps of the configurations.
+
+def configurations(demand: np.ndarray, low: np.ndarray, high: np.ndarray, step: float = 0.03,
+                   rate: float = 15.0) -> dict[tuple[tuple[int, int], ...], float]:
+    """An approximate solution of the covering program over the classes of lengths from ``low`` to
+    ``high``: configurations, as the pieces of each class, largest first, and how often each is used.
+
+    A piece counts with the mean length of its class.  Every round prices all classes and
+    uses the best configuration until one of its classes is covered by ``step`` more.  The worth
+    of a class falls exponentially, by ``rate``, with the share of it that is covered, so classes
+    that are hard to combine are not left for the end.  With a ``rate`` of 0 they are.
     """
-    capacity, rng = len(demand) - 1, np.random.default_rng(seed)
-    lengths, left, found = np.arange(capacity + 1), demand.copy(), []
-    total = float(lengths @ demand)
-    for _ in range(rounds):
-        open_lengths = np.flatnonzero(left)
-        mass = (left[open_lengths] * lengths[open_lengths]).astype(float)
-        if mass.sum() <= rest * total:
-            break
-        drawn = np.unique(rng.choice(open_lengths, columns, p=mass / mass.sum()))[::-1]
-        worth = drawn * np.exp(rate * (left[drawn] / demand[drawn] - 1))
-        fill = best_fill(drawn, worth, np.minimum(capacity // drawn, left[drawn]), capacity)
-        found.append((fill, take(left, fill)))
+    capacity = len(demand) - 1
+    pieces = np.array([demand[a:b + 1].sum() for a, b in zip(low, high, strict=True)], float)
+    tokens = np.array([demand[a:b + 1] @ np.arange(a, b + 1) for a, b in zip(low, high, strict=True)])
+    size, covered, used = np.ceil(tokens / pieces).astype(int), np.zeros(len(low)), {}
+    while covered.min() < 1:
+        worth = np.where(covered < 1, np.exp(-rate * covered) / pieces, 0)
+        worth /= worth.max()
+        priced = np.flatnonzero(worth > 1e-9)[::-1]
+        fill = best_fill(size[priced], worth[priced], capacity // size[priced], capacity)
+        of, n = np.searchsorted(size, list(fill)), np.array(list(fill.values()))
+        times = step * (pieces[of] / n).min()
+        covered[of] += times * n / pieces[of]
+        configuration = tuple(sorted(zip(of.tolist(), n.tolist(), strict=True), reverse=True))
+        used[configuration] = used.get(configuration, 0) + times
+    return used
+
+
+def rounded(demand: np.ndarray, used: dict[tuple[tuple[int, int], ...], float], low: np.ndarray,
+            high: np.ndarray) -> tuple[list[Pattern], np.ndarray]:
+    """The configurations ``used`` in whole numbers and with real lengths, and the histogram of the pieces left.
+
+    Each class gives its largest pieces that leave room for the smallest ones of the classes after
+    it, so that the last pieces make up for the lengths of the first."""
+    left, found = demand.copy(), []
+    for configuration, times in sorted(used.items(), reverse=True):
+        wanted = round(times)
+        while wanted and (fill := real_lengths(left, configuration, low, high)):
+            filled = take(left, fill, wanted)
+            found.append((fill, filled))
+            wanted -= filled
     return found, left
 
 
+def real_lengths(left: np.ndarray, configuration: tuple[tuple[int, int], ...], low: np.ndarray,
+                 high: np.ndarray) -> dict[int, int]:
+    """Pieces of ``left`` for one sequence of ``configuration``; none if a class has too few that fit."""
+    fill: dict[int, int] = {}
+    spare = len(left) - 1 - sum(int(low[of]) * n for of, n in configuration)  # beyond the smallest pieces
+    for of, n in configuration:
+        least, longest = int(low[of]), int(high[of])
+        while n:
+            present = np.flatnonzero(left[least:min(longest, least + spare) + 1])
+            if spare < 0 or not len(present):
+                return {}
+            more = int(present[-1])
+            fill[least + more] = min(n, int(left[least + more]), spare // more if more else n)
+            n -= fill[least + more]
+            spare -= more * fill[least + more]
+            longest = least + more - 1
+    return fill
+
+
 def take(left: np.ndarray, fill: dict[int, int], most: int | None = None) -> int:
     """Take the pieces of ``fill`` out of ``left`` as often as they last, at most ``most`` times; returns how often."""
     times = min(int(left[length]) // n for length, n in fill.items())
@@ -124,13 +173,26 @@ def best_fit(left: np.ndarray, begun: list[Pattern] | None = None) -> list[Patte
     return out
 
 
-def plan(demand: np.ndarray, rounds: int = 4000, rate: float = 0.03) -> list[Pattern]:
+def plan(demand: np.ndarray, rate: float = 15.0) -> list[Pattern]:
     """How to pack ``demand[l]`` pieces of each length l into sequences of ``len(demand) - 1`` tokens.
 
-    For some histograms best fit alone needs fewer sequences than the program, so the
-    better of both plans is taken."""
-    begun, left = configurations(demand, rounds, rate)
-    return min(best_fit(left, begun), best_fit(demand), key=lambda patterns: sum(times for _, times in patterns))
+    For histograms with pieces for every gap, best fit alone can need fewer sequences than
+    the program, which knows only classes of lengths; the better of both plans is taken."""
+    return min(program_plan(demand, rate), best_fit(demand), key=sequences)
+
+
+def program_plan(demand: np.ndarray, rate: float = 15.0) -> list[Pattern]:
+    """The plan of the covering program alone; best fit only fills its gaps and packs what rounding left."""
+    if not demand.any():
+        return []
+    low, high = length_classes(demand)
+    begun, left = rounded(demand, configurations(demand, low, high, rate=rate), low, high)
+    return best_fit(left, begun)
+
+
+def sequences(patterns: list[Pattern]) -> int:
+    """How many sequences a plan needs."""
+    return sum(times for _, times in patterns)
 
 
 def places(patterns: list[Pattern]) -> np.ndarray:
