@@ -1,9 +1,9 @@
 """A small causal self-attention language model in numpy.
 
-One attention layer and one hidden layer predict the next subword id.  The
-output is factored into classes of ids (Goodman, 2001): the network predicts
-the class, and counts the id within its class, so that scoring does not pay
-for the whole vocabulary at every position.
+Counts of neighbouring subword ids give each id a probability after the one
+before it.  One attention layer and one hidden layer see the whole window and
+correct that: they raise or lower classes of ids (Goodman, 2001), so that scoring does
+not pay for the whole vocabulary at every position.
 """
 
 from __future__ import annotations
@@ -35,31 +35,81 @@ class Shape:
     overlap: int = 8
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+class Windows:
+    """Texts cut into overlapping windows, in which each id is a target exactly once.
 
+    A text's inputs are a start id and its ids; its targets are its ids and an end id.
+    Only the windows asked for are laid out, so that a very long text needs little more
+    than its ids.
+    """
 
-def windows(texts: list[np.ndarray], shape: Shape) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All texts cut into overlapping windows, in which each id is a target exactly once.
+    def __init__(self, texts: list[np.ndarray], shape: Shape):
+        self.shape, step = shape, shape.window - shape.overlap
+        self.sizes = np.array([len(t) + 1 for t in texts])
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        # One row of ids serves as inputs and, one place further on, as targets.
+        self.ids = np.concatenate([part for t in texts for part in ([shape.start], t)] + [[shape.end]]).astype(np.int32)
+        counts = -(-self.sizes // step)
+        self.of = np.repeat(np.arange(len(texts)), counts)
+        self.first = (np.arange(len(self.of)) - np.repeat(np.cumsum(counts) - counts, counts)) * step - shape.overlap
+
+    def __len__(self) -> int:
+        return len(self.of)
+
+    def take(self, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per window its inputs, which of them belong to the text, the targets after the
+        overlap, and which of them count."""
+        of = self.of[rows]
+        place = self.first[rows][:, None] + np.arange(self.shape.window)
+        inside = (place >= 0) & (place < self.sizes[of][:, None])
+        at = np.where(inside, place + self.begins[of][:, None], 0)
+        ahead = slice(self.shape.overlap, None)
+        last = place[:, ahead] == self.sizes[of][:, None] - 1
+        return self.ids[at], inside, np.where(last, self.shape.end, self.ids[at[:, ahead] + 1]), inside[:, ahead]
 
-    Returns per window its inputs, which of them belong to the text, the
-    targets after the overlap, which of them count, and the number of the text.  A text's inputs
-    are a start id and its ids; its targets are its ids and an end id.
-    """
-    step = shape.window - shape.overlap
-    sizes = np.array([len(t) + 1 for t in texts])
-    begins = np.cumsum(sizes) - sizes
-    inputs = np.concatenate([np.r_[shape.start, t] for t in texts]).astype(np.int64)
-    targets = np.concatenate([np.r_[t, shape.end] for t in texts]).astype(np.int64)
-    counts = -(-sizes // step)
-    of = np.repeat(np.arange(len(texts)), counts)
-    first = (np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)) * step - shape.overlap
-    place = first[:, None] + np.arange(shape.window)
-    inside = (place >= 0) & (place < sizes[of][:, None])
-    at = np.where(inside, place + begins[of][:, None], 0)
-    ahead = slice(shape.overlap, None)
-    return inputs[at], inside, targets[at[:, ahead]], inside[:, ahead], of
+
+@dataclass
+class PairCounts:
+    """How often ids follow each other: ``seen`` per id, and ``counts`` of the frequent pairs, whose
+    ``codes`` (first id * vocabulary + second id) are in order.  What the other pairs of an id make up,
+    and ``unseen`` more, is shared out by how frequent the second id is."""
+
+    seen: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+    unseen: float = 3.0
+
+    @cached_property
+    def share(self) -> np.ndarray:
+        """The share of each id in all text."""
+        return (self.seen + 0.5) / (self.seen + 0.5).sum()
+
+    @cached_property
+    def rest(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per first id the share of what is not a frequent pair, and the weight of one pair."""
+        first = self.codes // len(self.seen)
+        frequent = np.bincount(first, self.counts, minlength=len(self.seen))
+        whole = np.maximum(self.seen, frequent) + self.unseen
+        return (whole - frequent) / whole, 1 / whole
+
+    def probability(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The probability of each of ``ids`` after the one ``before`` it."""
+        others, one = self.rest
+        found = others[before] * self.share[ids]
+        if len(self.codes):
+            code = before.astype(np.int64) * len(self.seen) + ids
+            at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+            found += np.where(self.codes[at] == code, self.counts[at], 0) * one[before]
+        return found
+
+    def of_classes(self, class_of: np.ndarray, classes: int) -> np.ndarray:
+        """The probability of each class of ids (columns) after each id (rows)."""
+        others, one = self.rest
+        first, second = np.divmod(self.codes, len(self.seen))
+        found = np.bincount(first * classes + class_of[second], self.counts * one[first],
+                            minlength=len(self.seen) * classes).reshape(-1, classes)
+        found += others[:, None] * np.bincount(class_of, self.share, minlength=classes)
+        return found.astype(np.float32)
 
 
 def forward(w: Weights, x: np.ndarray, inside: np.ndarray, skip: int) -> tuple[np.ndarray, tuple]:
@@ -82,8 +132,8 @@ def forward(w: Weights, x: np.ndarray, inside: np.ndarray, skip: int) -> tuple[n
     return u @ w["classes"] + w["class_bias"], (h, own, q, k, v, a, mixed, z, r, u)
 
 
-def slopes(w: Weights, x: np.ndarray, kept: tuple, d: np.ndarray) -> Weights:
-    """The gradient of the weights, given that of the class scores."""
+def slopes(w: Weights, x: np.ndarray, kept: tuple, d: np.ndarray) -> tuple[Weights, np.ndarray]:
+    """The gradient of the weights, given that of the class scores; of ``ids`` only the rows returned with it."""
     h, own, q, k, v, a, mixed, z, r, u = kept
 
     def flat(m: np.ndarray) -> np.ndarray:
@@ -105,19 +155,25 @@ def slopes(w: Weights, x: np.ndarray, kept: tuple, d: np.ndarray) -> Weights:
     dh = dk @ w["k"].T + dv @ w["v"].T
     dh[:, h.shape[1] - own.shape[1]:] += dz + dq @ w["q"].T
     g["places"] = dh.sum(axis=0)
-    g["ids"] = np.zeros_like(w["ids"])
-    np.add.at(g["ids"], flat(x[..., None])[:, 0], flat(dh))
-    return g
+    # Only the ids in use have a slope: the sums of their places, side by side once sorted.
+    order = np.argsort(x, axis=None, kind="stable")
+    used, begins = np.unique(x.ravel()[order], return_index=True)
+    return g | {"ids": np.add.reduceat(flat(dh)[order], begins)}, used
 
 
 @dataclass
 class LanguageModel:
-    """A trained model; about four megabytes."""
+    """A trained model: about four megabytes, and twelve bytes for each frequent pair."""
 
     shape: Shape
     weights: Weights
     class_of: np.ndarray
-    within: np.ndarray  # log probability of each id within its class
+    pairs: PairCounts
+
+    @cached_property
+    def expected(self) -> np.ndarray:
+        """The probability of each class after each id by the pair counts alone."""
+        return self.pairs.of_classes(self.class_of, self.shape.classes)
 
     @cached_property
     def first_layer(self) -> tuple[np.ndarray, np.ndarray]:
@@ -157,16 +213,18 @@ class LanguageModel:
         total = np.zeros(len(texts))
         if not texts:
             return total
-        x, inside, y, counted, of = windows(texts, self.shape)
-        for i in range(0, len(x), batch):
+        cut = Windows(texts, self.shape)
+        for i in range(0, len(cut), batch):
             part = slice(i, i + batch)
-            scores = self.class_scores(x[part], inside[part])
+            x, inside, y, counted = cut.take(part)
+            scores = self.class_scores(x, inside)
             np.clip(scores, *BOUNDS, out=scores)
-            ids = y[part].ravel()
-            found = scores[np.arange(len(ids)), self.class_of[ids]] + self.within[ids]
-            found -= np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32))
-            found = np.where(counted[part], found.reshape(-1, y.shape[1]), 0).sum(axis=1, dtype=np.float64)
-            total += np.bincount(of[part], found, minlength=len(texts))
+            before, ids = x[:, self.shape.overlap:].ravel(), y.ravel()
+            found = scores[np.arange(len(ids)), self.class_of[ids]]
+            found -= np.log(np.einsum("ij,ij->i", np.exp(scores, out=scores), self.expected[before]))
+            found = found + np.log(self.pairs.probability(before, ids))
+            found = np.where(counted, found.reshape(y.shape), 0).sum(axis=1, dtype=np.float64)
+            total += np.bincount(cut.of[part], found, minlength=len(texts))
         return total / np.log(10)
 
 
@@ -181,58 +239,68 @@ class Trainer:
         """One step down the slope of some windows."""
         w, self.steps = self.model.weights, self.steps + 1
         scores, kept = forward(w, x, inside, self.model.shape.overlap)
-        wrong = np.exp(log_softmax(scores))
+        wrong = np.exp(np.clip(scores, *BOUNDS)) * self.model.expected[x[:, self.model.shape.overlap:]]
+        wrong /= wrong.sum(axis=-1, keepdims=True)
         truth = self.model.class_of[y][..., None]
         np.put_along_axis(wrong, truth, np.take_along_axis(wrong, truth, axis=2) - 1, axis=2)
         wrong *= counted[..., None] / np.float32(max(counted.sum(), 1))
-        for name, slope in slopes(w, x, kept, wrong).items():
-            first, second = self.first[name], self.second[name]
-            first += 0.1 * (slope - first)
-            second += 0.01 * (slope ** 2 - second)
-            w[name] -= (pace * first / (1 - 0.9 ** self.steps)
-                        / (np.sqrt(second / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
+        found, used = slopes(w, x, kept, wrong)
+        for name, slope in found.items():
+            rows = used if name == "ids" else slice(None)
+            first = self.first[name][rows] * np.float32(0.9) + np.float32(0.1) * slope
+            second = self.second[name][rows] * np.float32(0.99) + np.float32(0.01) * slope ** 2
+            self.first[name][rows], self.second[name][rows] = first, second
+            w[name][rows] -= (pace * first / (1 - 0.9 ** self.steps)
+                              / (np.sqrt(second / (1 - 0.99 ** self.steps)) + 1e-8)).astype(np.float32)
 
     def read(self, texts: list[np.ndarray], rng: np.random.Generator, pace: float, batch: int = 512) -> int:
         """Learn from every window of ``texts`` once, in random order; returns how many there were."""
-        x, inside, y, counted, _ = windows(texts, self.model.shape)
-        order = rng.permutation(len(x))
-        for i in range(0, len(x), batch):
+        cut = Windows(texts, self.model.shape)
+        order = rng.permutation(len(cut))
+        for i in range(0, len(cut), batch):
             rows = order[i:i + batch]
-            self.step(x[rows], inside[rows], y[rows], counted[rows], pace * len(rows) / batch)
-        return len(x)
+            self.step(*cut.take(rows), pace * len(rows) / batch)
+        return len(cut)
+
+
+def count_pairs(texts: list[np.ndarray], shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of the pairs of neighbouring ids in ``texts``, starts and ends included, and how often each occurs."""
+    ids = np.concatenate([part for t in texts for part in ([shape.start], t, [shape.end])] or [[]]).astype(np.int64)
+    codes = ids[:-1] * shape.vocabulary + ids[1:]
+    within = np.ones(len(codes), bool)
+    within[np.cumsum([len(t) + 2 for t in texts], dtype=np.int64)[:-1] - 1] = False
+    return np.unique(codes[within], return_counts=True)
 
 
 def train(texts: list[np.ndarray], shape: Shape | None = None, steps: int = 400, batch: int = 64,
-          rate: float = 0.01, seed: int = 1, seen: np.ndarray | None = None) -> LanguageModel:
-    """A model fitted to ``texts`` (subword ids) with Adam.  Without texts it knows only the classes.
+          rate: float = 0.01, seed: int = 1, pairs: PairCounts | None = None) -> LanguageModel:
+    """A model fitted to ``texts`` (subword ids) with Adam.  Without texts it knows only the pairs.
 
-    ``seen`` tells how often each id, ends included, occurs in all text there is to
-    learn from, if ``texts`` are only a part of it."""
+    ``pairs`` are the counts of all text there is to learn from, if ``texts`` are only a part of it."""
     shape = shape or Shape()
     rng = np.random.default_rng(seed)
-    if seen is None:
-        own = np.concatenate([*texts, [shape.end] * max(len(texts), 1)]).astype(np.int64)
-        seen = np.bincount(own, minlength=shape.vocabulary)
-    counts = seen + 0.5
+    if pairs is None:
+        codes, counts = count_pairs(texts, shape)
+        seen = np.bincount(codes // shape.vocabulary, counts, minlength=shape.vocabulary)
+        pairs = PairCounts(seen + np.bincount([shape.end], [len(texts)], shape.vocabulary), codes, counts)
     # Classes of about equal weight, from the most frequent ids to the rarest.
-    order = np.argsort(-counts, kind="stable")
-    share = np.cumsum(np.sqrt(counts[order])) / np.sqrt(counts).sum()
+    order = np.argsort(-pairs.share, kind="stable")
+    weight = np.sqrt(pairs.share[order])
     class_of = np.empty(shape.vocabulary, np.int64)
-    class_of[order] = np.minimum(share * shape.classes, shape.classes - 1).astype(np.int64)
-    mass = np.bincount(class_of, counts, minlength=shape.classes)
+    class_of[order] = np.minimum(np.cumsum(weight) / weight.sum() * shape.classes, shape.classes - 1).astype(np.int64)
     d, inner = shape.width, shape.hidden
     sizes = {"ids": (shape.vocabulary, d), "places": (shape.window, d), "q": (d, d), "k": (d, d), "v": (d, d),
-             "o": (d, d), "in": (d, inner), "out": (inner, d), "classes": (d, shape.classes)}
+             "o": (d, d), "in": (d, inner), "out": (inner, d)}
     w = {name: rng.normal(0, 0.1 if name in ("ids", "places") else size[0] ** -0.5, size).astype(np.float32)
          for name, size in sizes.items()}
-    w |= {"in_bias": np.zeros(inner, np.float32),
-          "class_bias": np.log(np.maximum(mass, 0.5) / mass.sum()).astype(np.float32)}
-    model = LanguageModel(shape, w, class_of, np.log(counts / mass[class_of]).astype(np.float32))
+    # The network starts without a say, so that training only improves on the pairs.
+    w |= {"in_bias": np.zeros(inner, np.float32), "classes": np.zeros((d, shape.classes), np.float32),
+          "class_bias": np.zeros(shape.classes, np.float32)}
+    model = LanguageModel(shape, w, class_of, pairs)
     if not texts:
         return model
-    x, inside, y, counted, _ = windows(texts, shape)
+    cut = Windows(texts, shape)
     trainer = Trainer(model)
     for step in range(1, steps + 1):
-        rows = rng.integers(0, len(x), batch)
-        trainer.step(x[rows], inside[rows], y[rows], counted[rows], rate * min(1, 2 - 2 * step / (steps + 1)))
+        trainer.step(*cut.take(rng.integers(0, len(cut), batch)), rate * min(1, 2 - 2 * step / (steps + 1)))
     return model
