@@ -156,3 +156,8 @@ def team_ratings(spark: SparkSession, tables_dir: str, weight: float = 1.0) -> D
 def forecast_matches(spark: SparkSession, tables_dir: str, from_date: str = "2024-08-01") -> DataFrame:
     """Result probabilities of the matches from ``from_date`` on."""
     return forecast.forecast_matches(_stored(spark, tables_dir), from_date)
+
+
+def forecast_standings(spark: SparkSession, tables_dir: str, from_date: str = "2025-01-01") -> DataFrame:
+    """Expected final points and title chances of every team in the running season."""
+    return forecast.forecast_standings(_stored(spark, tables_dir), from_date)

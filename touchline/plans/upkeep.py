@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import match_id, parse_match_date
-from touchline.operators import maintenance, quality
+from touchline.operators import maintenance, quality, repair
 from touchline.operators.matches import decode_messages
 from touchline.plans.ingest import upsert_messages
 from touchline.schema import MATCH_KEY, STORED_COLUMNS
@@ -169,3 +169,24 @@ def restore_match_store(spark: SparkSession, tables_dir: str, target: str | None
     if repeated is not None:
         raise ValueError(f"the restored table repeats the key {repeated}")
     return restored
+
+
+def repair_misfiled_matches(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the keyed table with every match under the league that its teams play in, and return it."""
+    repaired = repair.repair_misfiled(read_table(spark, tables_dir, STORED_MATCHES))
+    return write_table(repaired, target or work_dir(spark, "repaired-matches"), partition_by=("season",))
+
+
+def recover_old_seasons(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Add the old matches that lack a season or write dates day first to the keyed table at ``target``
+    (over the stored matches), and return those that were added; a second run adds nothing."""
+    table, held = target or work_dir(spark, "recovered-seasons"), read_table(spark, tables_dir, STORED_MATCHES)
+    version, batch = ["source_file", "line_no"], 0
+    if keyed.has_batches(spark, table):
+        batch = spark.read.parquet(table).agg(F.max("batch_id")).first()[0] + 1
+        held = keyed.read_keyed(spark, table, held, MATCH_KEY, STORED_COLUMNS)
+    found = repair.recovered_matches(_csv_rows(spark, tables_dir), held)
+    found = write_table(found, work_dir(spark, "recovered-rows"))  # listed before the table grows
+    if not found.isEmpty():
+        keyed.write_batch(found, table, batch, MATCH_KEY, version)
+    return found.drop("source_file", "line_no", "written_at")
