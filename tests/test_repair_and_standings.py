@@ -85,6 +85,19 @@ def test_long_sessions_are_dealt_over_groups(spark, monkeypatch):
     assert sorted(rows_of(related.related_products(events))) == whole and len(whole) == 33 * 10
 
 
+def test_pairs_of_long_sessions_are_counted_with_those_of_short_ones(spark, monkeypatch):
+    monkeypatch.setattr(related, "GROUP_PRODUCTS", 5)
+    monkeypatch.setattr(related, "BLOCKS", 3)
+    held = [{s * p * p % 41 for p in range(s % 9 + 1)} for s in range(60)] + [set(range(0, 40, k)) for k in (1, 2, 3)]
+    events = spark.createDataFrame([(s, p) for s, own in enumerate(held) for p in own], "session_id bigint, product_id bigint")
+    expected = []
+    for a in range(41):
+        near = [(-len(both) / sum(a in s or b in s for s in held), b, len(both))
+                for b in range(41) if a != b and (both := [s for s in held if a in s and b in s])]
+        expected += [(a, rank, b, shared, -similarity) for rank, (similarity, b, shared) in enumerate(sorted(near)[:4], 1)]
+    assert sorted(rows_of(related.related_products(events, 4))) == expected
+
+
 def test_accounts_that_rest_are_people(spark):
     begin = dt.datetime(2025, 3, 3)
     # Made-up accounts: 1 never rests, 2 sleeps at night, 3 never rests but sends little, 4 is active for a day only.
