@@ -47,6 +47,13 @@ def test_lenient_double(spark):
     assert got == [1.75, 0.0, None, None, None, None, None, 0.5, 5.0]
 
 
+def test_plain_numbers_are_read_like_padded_ones(spark):
+    texts = ["007", "1.50", "123456789.123456789", "1234567890123", "2\n", "3\u0085", "\u20034", "5.", "6d", "7 8", "\u0669"]
+    padded = _one(spark, [f" {t}" for t in texts], lenient_double)
+    assert _one(spark, texts, lenient_double) == padded
+    assert padded == [7.0, 1.5, 123456789.123456789, 1234567890123.0, 2.0, 3.0, 4.0, 5.0, None, None, None]
+
+
 def test_bad_number_only_for_present_text(spark):
     got = _one(spark, [None, "", " ", "2", "x", "inf"], is_bad_number)
     assert got == [False, True, True, False, True, True]

@@ -19,6 +19,9 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # The same, with surrounding white space allowed; group 1 is the number.
 _PADDED_NUMBER = r"(?U)^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
+# Most numbers look like this and need no search for white space, which costs much more.
+_PLAIN_NUMBER = r"^[0-9]{1,9}(\.[0-9]{1,9})?\z"
+
 _INT_MIN = -2147483648.0
 _INT_MAX = 2147483647.0
 
@@ -33,11 +36,12 @@ def is_finite(d: Column) -> Column:
 
 
 def number_text(c: Column | str) -> Column:
-    """Text to double with one regular-expression match; NULL unless the text,
+    """Text to double, for plain numbers with one cheap match; NULL unless the text,
     stripped of white space, is a decimal number.  Huge exponents give
     infinity, which :func:`finite_or_null` clears."""
-    found = F.regexp_extract(_as_column(c).cast("string"), _PADDED_NUMBER, 1)
-    return F.nullif(found, F.lit("")).try_cast("double")
+    text = _as_column(c).cast("string")
+    found = F.nullif(F.regexp_extract(text, _PADDED_NUMBER, 1), F.lit(""))
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double")).otherwise(found.try_cast("double"))
 
 
 def finite_or_null(d: Column) -> Column:
