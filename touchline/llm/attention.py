@@ -112,49 +112,78 @@ class PairCounts:
         return found.astype(np.float32)
 
 
+def flat(m: np.ndarray) -> np.ndarray:
+    """A row per position of every window."""
+    return m.reshape(-1, m.shape[-1])
+
+
+def times(m: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """``m @ w`` as one product for all windows, not one for each."""
+    return (flat(m) @ w).reshape(*m.shape[:-1], w.shape[-1])
+
+
+def attend(q: np.ndarray, k: np.ndarray, inside: np.ndarray, skip: int) -> np.ndarray:
+    """How much each input but the first ``skip`` looks at those up to itself, for scaled queries."""
+    a = q @ k.transpose(0, 2, 1)
+    np.exp(np.clip(a, *BOUNDS, out=a), out=a)
+    a *= np.tri(k.shape[1], dtype=np.float32)[skip:]
+    # Only a text's first window begins before the text.  What lies past its end is
+    # seen from there alone, where nothing counts.
+    a[~inside[:, 0], :, :skip] = 0
+    return a
+
+
 def forward(w: Weights, x: np.ndarray, inside: np.ndarray, skip: int) -> tuple[np.ndarray, tuple]:
     """Class scores after each input but the first ``skip``, and what the backward pass needs."""
-    h = w["ids"][x] + w["places"]
-    own = h[:, skip:]
-    q, k, v = own @ w["q"], h @ w["k"], h @ w["v"]
-    size = x.shape[1]
-    a = (q * np.float32(w["q"].shape[0] ** -0.5)) @ k.transpose(0, 2, 1)
-    a += np.triu(np.full((size, size), BLOCKED), 1)[skip:]
-    if not inside.all():
-        a += np.where(inside, np.float32(0), BLOCKED)[:, None]
-    a -= a.max(axis=-1, keepdims=True)
-    np.exp(a, out=a)
-    a /= a.sum(axis=-1, keepdims=True)
+    h = w["ids"].take(x, axis=0)
+    h += w["places"]
+    own = np.ascontiguousarray(h[:, skip:])
+    q, k, v = times(own, w["q"] * np.float32(w["q"].shape[0] ** -0.5)), times(h, w["k"]), times(h, w["v"])
+    a = attend(q, k, inside, skip)
+    a /= times(a, np.ones((x.shape[1], 1), np.float32))
     mixed = a @ v
-    z = own + mixed @ w["o"]
-    r = np.maximum(z @ w["in"] + w["in_bias"], 0)
-    u = z + r @ w["out"]
-    return u @ w["classes"] + w["class_bias"], (h, own, q, k, v, a, mixed, z, r, u)
+    z = times(mixed, w["o"])
+    z += own
+    r = times(z, w["in"])
+    r += w["in_bias"]
+    np.maximum(r, 0, out=r)
+    u = times(r, w["out"])
+    u += z
+    scores = times(u, w["classes"])
+    scores += w["class_bias"]
+    return scores, (h, own, q, k, v, a, mixed, z, r, u)
 
 
 def slopes(w: Weights, x: np.ndarray, kept: tuple, d: np.ndarray) -> tuple[Weights, np.ndarray]:
     """The gradient of the weights, given that of the class scores; of ``ids`` only the rows returned with it."""
     h, own, q, k, v, a, mixed, z, r, u = kept
 
-    def flat(m: np.ndarray) -> np.ndarray:
-        return m.reshape(-1, m.shape[-1])
+    def total(m: np.ndarray) -> np.ndarray:
+        return np.ones(len(m), np.float32) @ m
 
-    g = {"classes": flat(u).T @ flat(d), "class_bias": flat(d).sum(axis=0)}
-    du = d @ w["classes"].T
+    g = {"classes": flat(u).T @ flat(d), "class_bias": total(flat(d))}
+    du = times(d, w["classes"].T)
     g["out"] = flat(r).T @ flat(du)
-    dr = (du @ w["out"].T) * (r > 0)
-    g["in"], g["in_bias"] = flat(z).T @ flat(dr), flat(dr).sum(axis=0)
-    dz = du + dr @ w["in"].T
+    dr = times(du, w["out"].T)
+    dr *= r > 0
+    g["in"], g["in_bias"] = flat(z).T @ flat(dr), total(flat(dr))
+    dz = times(dr, w["in"].T)
+    dz += du
     g["o"] = flat(mixed).T @ flat(dz)
-    dmixed = dz @ w["o"].T
-    da = dmixed @ v.transpose(0, 2, 1)
+    dmixed = times(dz, w["o"].T)
     dv = a.transpose(0, 2, 1) @ dmixed
-    ds = a * (da - (da * a).sum(axis=-1, keepdims=True)) * np.float32(w["q"].shape[0] ** -0.5)
-    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
+    ds = dmixed @ v.transpose(0, 2, 1)
+    ds -= np.einsum("ijk,ijk->ij", dmixed, mixed)[..., None]  # the mean of each row, weighed by ``a``
+    ds *= a
+    scale = np.float32(w["q"].shape[0] ** -0.5)
+    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q  # ``q`` is scaled already
+    dq *= scale
     g["q"], g["k"], g["v"] = flat(own).T @ flat(dq), flat(h).T @ flat(dk), flat(h).T @ flat(dv)
-    dh = dk @ w["k"].T + dv @ w["v"].T
-    dh[:, h.shape[1] - own.shape[1]:] += dz + dq @ w["q"].T
-    g["places"] = dh.sum(axis=0)
+    dh = times(dk, w["k"].T)
+    dh += times(dv, w["v"].T)
+    dz += times(dq, w["q"].T)
+    dh[:, h.shape[1] - own.shape[1]:] += dz
+    g["places"] = total(dh.reshape(len(dh), -1)).reshape(dh.shape[1:])
     # Only the ids in use have a slope: the sums of their places, side by side once sorted.
     order = np.argsort(x, axis=None, kind="stable")
     used, begins = np.unique(x.ravel()[order], return_index=True)
@@ -191,12 +220,7 @@ class LanguageModel:
         h = ids.take(x, axis=0)
         h += places
         own, q, k, v = np.split(h, 4, axis=2)
-        a = q[:, skip:] @ k.transpose(0, 2, 1)
-        np.exp(np.clip(a, *BOUNDS, out=a), out=a)
-        a *= np.tri(x.shape[1], dtype=np.float32)[skip:]
-        # Only a text's first window begins before the text.  What lies past its end is
-        # seen from there alone, where nothing counts.
-        a[~inside[:, 0], :, :skip] = 0
+        a = attend(q[:, skip:], k, inside, skip)
         z = a @ v
         z /= a @ np.ones((x.shape[1], 1), np.float32)
         z += own[:, skip:]
@@ -239,11 +263,11 @@ class Trainer:
         """One step down the slope of some windows."""
         w, self.steps = self.model.weights, self.steps + 1
         scores, kept = forward(w, x, inside, self.model.shape.overlap)
-        wrong = np.exp(np.clip(scores, *BOUNDS)) * self.model.expected[x[:, self.model.shape.overlap:]]
-        wrong /= wrong.sum(axis=-1, keepdims=True)
-        truth = self.model.class_of[y][..., None]
-        np.put_along_axis(wrong, truth, np.take_along_axis(wrong, truth, axis=2) - 1, axis=2)
-        wrong *= counted[..., None] / np.float32(max(counted.sum(), 1))
+        wrong = np.exp(np.clip(scores, *BOUNDS, out=scores), out=scores)
+        wrong *= self.model.expected.take(x[:, self.model.shape.overlap:], axis=0)
+        weight = counted / np.float32(max(counted.sum(), 1))
+        wrong *= weight[..., None] / times(wrong, np.ones((wrong.shape[2], 1), np.float32))
+        flat(wrong)[np.arange(y.size), self.model.class_of[y.ravel()]] -= weight.ravel()
         found, used = slopes(w, x, kept, wrong)
         for name, slope in found.items():
             rows = used if name == "ids" else slice(None)
