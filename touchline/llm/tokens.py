@@ -39,35 +39,27 @@ def pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def split(word: str) -> list[str]:
-    """The lower-cased parts of a plain word, or another word as it is."""
-    return _PARTS.findall(word.lower()) if _PLAIN.fullmatch(word) else [word]
+def split(text: str) -> list[str]:
+    """The lower-cased parts of a text.  Words with other than plain characters stay whole."""
+    if _PLAIN.fullmatch(text):
+        return _PARTS.findall(text.lower())
+    words = [w.decode() for w in text.encode().lower().split()]
+    return [part for w in words for part in (_PARTS.findall(w.lower()) if _PLAIN.fullmatch(w) else [w])]
 
 
 class CachedTokenizer(dict):
-    """Packed ids by word, as UTF-8 with A-Z in lower case.
+    """Packed ids by lower-cased part.
 
-    New words are put together from their parts, which have a cache of their
-    own.  Each cache keeps at most about ``most`` entries, and none over ``longest``
-    characters.
+    Words share their parts, so far fewer entries are kept than there are different words
+    with their punctuation: at most about ``most``, and none over ``longest`` characters.
     """
 
     def __init__(self, path: str, most: int = 300_000, longest: int = 64):
         super().__init__()
         self.tokenizer, self.most, self.longest = Tokenizer.from_file(path), most, longest
         self.tokenize, self.letters = self.tokenizer.model.tokenize, _byte_letters()
-        self.parts: dict[str, bytes] = {}
 
-    def __missing__(self, word: bytes) -> bytes:
-        packed = b"".join(map(self.encode_part, split(word.decode("utf-8", "replace"))))
-        if len(word) <= self.longest:
-            self[word] = packed
-        return packed
-
-    def encode_part(self, part: str) -> bytes:
-        """The packed ids of one part from ``split``."""
-        if part in self.parts:
-            return self.parts[part]
+    def __missing__(self, part: str) -> bytes:
         if _PLAIN.fullmatch(part):
             letters = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
             ids = [t.id for t in self.tokenize(letters)]
@@ -75,15 +67,14 @@ class CachedTokenizer(dict):
             ids = self.tokenizer.encode(part, add_special_tokens=False).ids
         packed = pack(ids)
         if len(part) <= self.longest:
-            self.parts[part] = packed
+            self[part] = packed
         return packed
 
     def encode(self, text: bytes | None) -> bytes:
         """The packed ids of ``text``; NULL and empty texts have none."""
-        for cache in (self, self.parts):
-            if len(cache) > self.most:
-                cache.clear()
-        return b"".join(map(self.__getitem__, (text or b"").lower().split()))
+        if len(self) > self.most:
+            self.clear()
+        return b"".join(map(self.__getitem__, split((text or b"").decode("utf-8", "replace"))))
 
 
 _loaded: dict[str, CachedTokenizer] = {}
