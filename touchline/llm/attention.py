@@ -102,14 +102,18 @@ class PairCounts:
             found += np.where(self.codes[at] == code, self.counts[at], 0) * one[before]
         return found
 
-    def of_classes(self, class_of: np.ndarray, classes: int) -> np.ndarray:
-        """The probability of each class of ids (columns) after each id (rows)."""
-        others, one = self.rest
-        first, second = np.divmod(self.codes, len(self.seen))
-        found = np.bincount(first * classes + class_of[second], self.counts * one[first],
-                            minlength=len(self.seen) * classes).reshape(-1, classes)
-        found += others[:, None] * np.bincount(class_of, self.share, minlength=classes)
-        return found.astype(np.float32)
+    def of_classes(self, class_of: np.ndarray, classes: int, block: int = 4096) -> np.ndarray:
+        """The probability of each class of ids (columns) after each id (rows), summed for ``block`` rows at a time."""
+        (others, one), size = self.rest, len(self.seen)
+        share, found = np.bincount(class_of, self.share, minlength=classes), np.empty((size, classes), np.float32)
+        for start in range(0, size, block):
+            rows = slice(start, min(start + block, size))
+            of = slice(*np.searchsorted(self.codes, [rows.start * size, rows.stop * size]))
+            first, second = np.divmod(self.codes[of], size)
+            sums = np.bincount((first - start) * classes + class_of[second], self.counts[of] * one[first],
+                               minlength=(rows.stop - start) * classes).reshape(-1, classes)
+            found[rows] = sums + others[rows, None] * share
+        return found
 
 
 def flat(m: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from touchline.llm import attention
-from touchline.llm.texts import SLICE, Compute, col, hashed_sample, map_batches, map_texts, stored
+from touchline.llm.texts import SLICE, Compute, col, hashed_sample, map_batches, map_texts, short_batches, stored
 from touchline.llm.tokens import cached_tokenizer
 
 LEARN = "__learn"  # whether the models learn from a row
@@ -161,31 +161,34 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer: str, frequent: int =
     Every task holds the words that are at least one token in ``frequent``, so
     never more than that many.
     """
-    learned = docs.where(learn)
-    counts = stored(word_counts(learned, text), "word-counts")
-    sums = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).first()
-    tokens, words = sums["n"] or 0, sums["words"]
-    whole = float(np.log10(tokens + 0.5 * (words + 1)))
-    common = {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") * frequent >= tokens).collect()}
-    common = {w: float(np.log10(n + 0.5)) - whole for w, n in common.items()}
-
-    def start() -> Compute:
-        encoder = cached_tokenizer(tokenizer)
-
-        def base(doc: bytes | None) -> tuple[int, int, float, list[dict], bytes]:
-            all_words = words_of(doc)
-            logs = list(map(common.get, all_words))
-            known = [x for x in logs if x is not None]
-            rare = Counter(w for w, x in zip(all_words, logs, strict=True) if x is None) if len(known) < len(logs) else {}
-            return len(logs), len(known), sum(known), [{"word": w, "n": n} for w, n in rare.items()], encoder.encode(doc)
-        return lambda texts: list(zip(*map(base, texts), strict=True)) or [[]] * 5
-
-    # Every text is split into words and subwords once; from here on only the ids are read.
-    fields = "n_tokens bigint, n_common bigint, common double, rare array<struct<word: binary, n: bigint>>, ids binary"
-    read = map_texts(docs.withColumn(LEARN, learn), [key, LEARN], fields, start, text)
-    read = stored(read.withColumn("row", F.monotonically_increasing_id()), "text-ids")
-    model = fit_attention(read.where(col(LEARN)).select("ids"))
-    scored = with_scores(read.drop("rare", LEARN), model)
+    with short_batches(docs.sparkSession):
+        learned = docs.where(learn)
+        counts = stored(word_counts(learned, text), "word-counts")
+        sums = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).first()
+        tokens, words = sums["n"] or 0, sums["words"]
+        whole = float(np.log10(tokens + 0.5 * (words + 1)))
+        common = {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") * frequent >= tokens).collect()}
+        common = {w: float(np.log10(n + 0.5)) - whole for w, n in common.items()}
+
+        def start() -> Compute:
+            encoder = cached_tokenizer(tokenizer)
+
+            def base(doc: bytes | None) -> tuple[int, int, float, list[dict], bytes]:
+                all_words = words_of(doc)
+                logs = list(map(common.get, all_words))
+                known = [x for x in logs if x is not None]
+                rare = {}
+                if len(known) < len(logs):
+                    rare = Counter(w for w, x in zip(all_words, logs, strict=True) if x is None)
+                return len(logs), len(known), sum(known), [{"word": w, "n": n} for w, n in rare.items()], encoder.encode(doc)
+            return lambda texts: list(zip(*map(base, texts), strict=True)) or [[]] * 5
+
+        # Every text is split into words and subwords once; from here on only the ids are read.
+        fields = "n_tokens bigint, n_common bigint, common double, rare array<struct<word: binary, n: bigint>>, ids binary"
+        read = map_texts(docs.withColumn(LEARN, learn), [key, LEARN], fields, start, text)
+        read = stored(read.withColumn("row", F.monotonically_increasing_id()), "text-ids")
+        model = fit_attention(read.where(col(LEARN)).select("ids"))
+        scored = stored(with_scores(read.drop("rare", LEARN), model), "text-scores")
     rare = read.select("row", F.inline("rare")).join(counts.withColumnRenamed("n", "seen"), "word", "left")
     log = F.log10(F.coalesce("seen", F.lit(0)) + 0.5) - whole
     rest = rare.groupBy("row").agg(F.sum(F.col("n") * log).alias("rest"),

@@ -8,6 +8,7 @@ is how words and case are defined here.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +50,22 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
     return df.mapInArrow(run, schema)
 
 
+@contextmanager
+def short_batches(spark: SparkSession, rows: int = 512) -> Iterator[None]:
+    """Arrow batches of at most ``rows`` rows in the jobs that run inside; then the session's own size again.
+
+    Spark fills a batch by the number of rows, 10,000 unless set, whatever their size.  With whole
+    texts that is tens of megabytes in every task, held by Spark and by its Python worker.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    own = int(spark.conf.get(name))
+    spark.conf.set(name, str(min(own, rows) if own > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, str(own))
+
+
 def map_texts(docs: DataFrame, keep: list[str], fields: str, start: Callable[[], Compute],
               text: str = "text") -> DataFrame:
     """Columns ``keep`` of ``docs`` plus the columns ``fields`` (DDL), computed from whole texts.
